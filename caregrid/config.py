@@ -8,6 +8,7 @@ names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,17 +38,24 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would
-    break as soon as an executor on another host tried to read it.
+    On a cluster it must be set: a machine-local fallback would break as
+    soon as an executor on another host tried to read it.  A ``local``
+    master runs on one machine, so there an unset folder is replaced by a
+    fresh temporary one for the life of the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="caregrid-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; caregrid needs a shared folder "
             "for cleaned tables, stream state and lineage cuts"
         )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

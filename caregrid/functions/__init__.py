@@ -1,3 +1,5 @@
 """Reusable column expressions."""
 
-from caregrid.functions.columns import *  # noqa: F401,F403
+from caregrid.functions import columns, ranking
+
+__all__ = ["columns", "ranking"]

@@ -103,7 +103,7 @@ def percent(part, whole) -> Column:
 
 def trunc_div(num, den) -> Column:
     """Exact integer quotient truncated toward zero; NULL when den is 0."""
-    return F.when(col(den) != 0, F.expr("0").cast("long") + _div(num, den))
+    return F.when(col(den) != 0, _div(num, den))
 
 
 def _div(num, den) -> Column:
@@ -129,15 +129,27 @@ def round_half_up_div(num, den) -> Column:
     return floor_div(col(num) * 2 + col(den), col(den) * 2)
 
 
-def decimal_mean(x, count=None) -> Column:
-    """Mean of a decimal column from its exact sum, as a high-scale decimal."""
-    n = F.count(col(x)) if count is None else count
-    return F.try_divide(F.sum(col(x)), n)
+def cents(amount) -> Column:
+    """A decimal(_, 2) amount (or an exact sum of them) as whole cents."""
+    return (col(amount) * 100).cast("decimal(38,0)")
 
 
-def decimal_mean_rounded(x, digits: int = 2, count=None) -> Column:
-    """Exact decimal mean rounded half up to ``digits``, as double."""
-    return F.round(decimal_mean(x, count), digits).cast("double")
+def mean_cents_half_up(sum_amount, n) -> Column:
+    """Exact mean of money amounts, rounded half up to cents, as double.
+
+    ``sum_amount`` is the exact decimal sum and ``n`` the number of terms;
+    the quotient is formed in integers, floor((2s + n) / 2n), so no
+    intermediate rounding can move a value across a half-cent boundary.
+    NULL when ``n`` is 0.
+    """
+    c = cents(sum_amount)
+    n = col(n).cast("decimal(38,0)")
+    return (floor_div(c * 2 + n, n * 2) / 100.0).cast("double")
+
+
+def exact_mean(sum_amount, n) -> Column:
+    """Decimal sum divided by a count, as double; NULL when the count is 0."""
+    return F.try_divide(col(sum_amount), col(n)).cast("double")
 
 
 # --------------------------------------------------------------------------
