@@ -24,7 +24,8 @@ from caregrid.operators import patients as P
 from caregrid.operators import profiling as N
 from caregrid.operators import reports as R
 from caregrid.schemas import TABLES
-from caregrid.sources.raw import read_raw_table
+from caregrid.streaming import visits as S
+from caregrid.sources.raw import read_raw_table, table_path
 from caregrid.sources.store import new_version, read_table, write_table
 
 AS_OF = DEFAULT_AS_OF
@@ -483,3 +484,17 @@ def encounters_dashboard(spark, raw_dir, as_of=AS_OF):
 
 def allergies_dashboard(spark, raw_dir):
     return R.allergies_dashboard(allergies(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------
+# streaming
+
+
+def stream_encounter_ingest(spark, raw_dir, as_of=AS_OF, store: str | None = None):
+    """Ingest the visit export as a stream (run to completion) into the cleaned visit table."""
+    return S.ingest_encounters(spark, table_path(raw_dir, "encounters"), as_of, store)
+
+
+def stream_monthly_visits(spark, raw_dir, store: str | None = None):
+    """Stream the visit export (run to completion) into running per-hospital monthly totals."""
+    return S.monthly_visits(spark, table_path(raw_dir, "encounters"), store)
