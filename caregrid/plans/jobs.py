@@ -498,3 +498,8 @@ def stream_encounter_ingest(spark, raw_dir, as_of=AS_OF, store: str | None = Non
 def stream_monthly_visits(spark, raw_dir, store: str | None = None):
     """Stream the visit export (run to completion) into running per-hospital monthly totals."""
     return S.monthly_visits(spark, table_path(raw_dir, "encounters"), store)
+
+
+def transition_nodes(spark, raw_dir, limit: int = 50):
+    """The concepts at either end of the displayed transition network."""
+    return CO.transition_nodes(CO.transition_network(CO.disease_transitions(conditions(spark, raw_dir)), limit))
