@@ -11,6 +11,8 @@ how the data happens to be partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,15 @@ def _groups(key: str) -> F.Column:
 # headline indicators
 
 
-def condition_kpis(c: DataFrame, as_of=None) -> DataFrame:
-    """Active burden, recovery rate, recent onsets, totals, distinct concepts, chronic actives."""
+def condition_kpis(c: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
+    """Active burden, recovery rate, recent onsets, totals, distinct concepts, chronic actives.
+
+    ``by`` optionally names grouping columns; ``as_of`` may be a date or a
+    date column.
+    """
     as_of_d = C.as_of_date(as_of)
     n = F.count(F.lit(1))
-    agg = c.agg(
+    agg = c.groupBy(*by).agg(
         F.count_if(active()).alias("current_active_burden"),
         (F.count("resolved_date").cast("double") / F.greatest(n, F.lit(1)).cast("double") * 100.0).alias(
             "global_recovery_rate"
@@ -68,22 +74,23 @@ def condition_kpis(c: DataFrame, as_of=None) -> DataFrame:
         ),
     )
     return agg.select(
-        "current_active_burden", "global_recovery_rate", "admissions_last_30_days",
+        *by, "current_active_burden", "global_recovery_rate", "admissions_last_30_days",
         "total_diagnoses", F.col("unique_conditions").cast("long"), "chronic_condition_burden",
     )
 
 
-def patient_complexity_score(c: DataFrame) -> DataFrame:
+def patient_complexity_score(c: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """ceil(mean distinct resolved concepts per patient with a resolved row)."""
-    per_patient = c.filter(resolved()).groupBy("patient_id").agg(F.count_distinct("concept").alias("k"))
-    agg = per_patient.agg(F.sum("k").alias("s"), F.count(F.lit(1)).alias("g"))
-    return agg.select(C.ceil_div("s", "g").cast("long").alias("patient_complexity_score"))
+    per_patient = c.filter(resolved()).groupBy(*by, "patient_id").agg(F.count_distinct("concept").alias("k"))
+    agg = per_patient.groupBy(*by).agg(F.sum("k").alias("s"), F.count(F.lit(1)).alias("g"))
+    return agg.select(*by, C.ceil_div("s", "g").cast("long").alias("patient_complexity_score"))
 
 
-def average_time_to_cure(c: DataFrame) -> DataFrame:
+def average_time_to_cure(c: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """ceil(mean days from onset to resolution); 0 when nothing resolved."""
-    agg = c.filter(resolved()).agg(F.sum(_days_to_cure()).alias("s"), F.count(F.lit(1)).alias("k"))
-    return agg.select(F.coalesce(C.ceil_div("s", "k"), F.lit(0)).cast("long").alias("average_time_to_cure"))
+    days = F.when(resolved(), _days_to_cure())
+    agg = c.groupBy(*by).agg(F.sum(days).alias("s"), F.count(days).alias("k"))
+    return agg.select(*by, F.coalesce(C.ceil_div("s", "k"), F.lit(0)).cast("long").alias("average_time_to_cure"))
 
 
 def mean_active_conditions(c: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ decimal and divided last; ``hours`` is whole seconds / 3600 and ``oop`` is
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,12 @@ def typed() -> F.Column:
 
 
 def recent(e: DataFrame, as_of=None, days: int = RECENT_DAYS) -> DataFrame:
-    """Visits starting at or after midnight UTC of ``as_of - days`` (no upper bound)."""
+    """Visits starting at or after midnight UTC of ``as_of - days`` (no upper bound).
+
+    ``as_of`` may be a date or a date column.
+    """
+    if isinstance(as_of, F.Column):
+        return e.filter(F.col("start_ts") >= F.to_timestamp(F.date_sub(as_of, days)))
     d = C.to_date(as_of) - _dt.timedelta(days=days)
     return e.filter(F.col("start_ts") >= C.as_of_midnight(d))
 
@@ -46,16 +52,17 @@ def _groups(key: str) -> F.Column:
     return F.count_distinct(F.col(key)) + F.max(F.col(key).isNull().cast("int"))
 
 
-def recent_visit_activity(e: DataFrame, as_of=None) -> DataFrame:
+def recent_visit_activity(e: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     """Volume, mean duration, distinct patients and mean visits per practitioner."""
     r = recent(e, as_of)
-    agg = r.agg(
+    agg = r.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_visit_volume"),
         F.avg(hours()).alias("h"),
         F.count_distinct("patient_id").alias("unique_patients_seen"),
         _groups("practitioner_id").alias("g"),
     )
     return agg.select(
+        *by,
         "total_visit_volume",
         F.coalesce(F.col("h"), F.lit(0.0)).alias("average_encounter_duration_hours"),
         "unique_patients_seen",
@@ -65,10 +72,10 @@ def recent_visit_activity(e: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def recent_visit_finance(e: DataFrame, as_of=None) -> DataFrame:
+def recent_visit_finance(e: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, mean out-of-pocket, mean base fee and covered amount of recent visits."""
     r = recent(e, as_of)
-    agg = r.agg(
+    agg = r.groupBy(*by).agg(
         F.sum("total_fee").alias("rev"),
         F.sum(oop()).alias("oop"),
         F.sum("base_fee").alias("base"),
@@ -77,6 +84,7 @@ def recent_visit_finance(e: DataFrame, as_of=None) -> DataFrame:
     )
     zero = F.lit(0.0)
     return agg.select(
+        *by,
         F.coalesce(F.col("rev").cast("double"), zero).alias("total_revenue_generated"),
         F.coalesce(C.exact_mean("oop", "k"), zero).alias("average_patient_out_of_pocket"),
         F.coalesce(C.exact_mean("base", "k"), zero).alias("average_base_fee"),

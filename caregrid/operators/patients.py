@@ -13,6 +13,8 @@ values and never loop in Python over keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +44,19 @@ def age_years(as_of=None) -> F.Column:
 # headline indicators
 
 
-def headline_kpis(p: DataFrame) -> DataFrame:
-    """Record count, share alive, males per 100 females, married and doctorate shares."""
+def headline_kpis(p: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Record count, share alive, males per 100 females, married and doctorate shares.
+
+    ``by`` optionally names grouping columns (one row per group instead of
+    one row); the indicator definitions are unchanged.
+    """
     n = F.count(F.lit(1))
     n_alive = F.count_if(alive())
     males = F.count_if(F.col("gender") == "M")
     females = F.count_if(F.col("gender") == "F")
     married = F.count_if(F.col("marital_status") == "M")
     doctors = F.count_if(F.col("doctorate").isNotNull() & (F.col("doctorate") != "No doctorate"))
-    agg = p.agg(
+    agg = p.groupBy(*by).agg(
         n.alias("n"), n_alive.alias("alive"), males.alias("m"), females.alias("f"),
         married.alias("married"), doctors.alias("doctors"),
     )
@@ -59,6 +65,7 @@ def headline_kpis(p: DataFrame) -> DataFrame:
         return F.coalesce(C.round_half_up(C.percent(part, "n"), 1), F.lit(0.0))
 
     return agg.select(
+        *by,
         F.col("n").alias("total_patients"),
         C.trunc_long(C.percent("alive", "n")).alias("active_patient_rate"),
         C.trunc_long(C.percent("m", "f")).alias("gender_balance_ratio"),
@@ -67,34 +74,39 @@ def headline_kpis(p: DataFrame) -> DataFrame:
     )
 
 
-def mean_family_income(p: DataFrame) -> DataFrame:
+def _living_income() -> F.Column:
+    return F.when(alive() & F.col("income").isNotNull(), F.col("income"))
+
+
+def mean_family_income(p: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean income of living patients, truncated toward zero (exact)."""
-    rows = p.filter(alive() & F.col("income").isNotNull())
-    agg = rows.agg(F.sum(F.col("income").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("k"))
-    return agg.select(C.trunc_div("s", "k").cast("long").alias("mean_family_income"))
+    inc = _living_income()
+    agg = p.groupBy(*by).agg(F.sum(inc.cast("decimal(38,0)")).alias("s"), F.count(inc).alias("k"))
+    return agg.select(*by, C.trunc_div("s", "k").cast("long").alias("mean_family_income"))
 
 
-def median_family_income(p: DataFrame, exact: bool = False, accuracy: int = 100_000) -> DataFrame:
+def median_family_income(
+    p: DataFrame, exact: bool = False, accuracy: int = 100_000, by: Sequence[str] = ()
+) -> DataFrame:
     """Median income of living patients, as an income that occurs.
 
     The default uses Spark's mergeable quantile sketch, whose rank error is
     at most ``m / accuracy``; ``exact=True`` takes the value at position
     ``ceil(m / 2)``, which needs all values of the group in one task.
     """
-    rows = p.filter(alive() & F.col("income").isNotNull())
+    inc = _living_income()
     if exact:
-        med = F.percentile_disc(F.lit(0.5), F.col("income"))
+        med = F.percentile_disc(F.lit(0.5), inc)
     else:
-        med = F.percentile_approx("income", 0.5, accuracy)
-    return rows.agg(med.cast("long").alias("median_family_income"))
+        med = F.percentile_approx(inc, 0.5, accuracy)
+    return p.groupBy(*by).agg(med.cast("long").alias("median_family_income"))
 
 
-def avg_patient_age(p: DataFrame, as_of=None) -> DataFrame:
+def avg_patient_age(p: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     """Mean fractional age of the living on ``as_of``, 1 decimal; 0.0 if none."""
     days = F.datediff(C.as_of_date(as_of), F.col("birth_date"))
-    rows = p.filter(alive() & F.col("birth_date").isNotNull())
-    mean_age = F.avg(days / C.DAYS_PER_YEAR)
-    return rows.agg(F.coalesce(C.round_half_up(mean_age, 1), F.lit(0.0)).alias("avg_patient_age"))
+    age = F.when(alive() & F.col("birth_date").isNotNull(), days / C.DAYS_PER_YEAR)
+    return p.groupBy(*by).agg(F.coalesce(C.round_half_up(F.avg(age), 1), F.lit(0.0)).alias("avg_patient_age"))
 
 
 def _dependence_value(dependants, working) -> F.Column:

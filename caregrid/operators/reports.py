@@ -48,11 +48,11 @@ PLACEHOLDER_FACTORS = {"prev_week": 0.98, "prev_month": 0.92, "prev_year": 0.75}
 PERIODS = ["prev_week", "prev_month", "prev_year"]
 
 
-def as_kpi_rows(one_row: DataFrame) -> DataFrame:
-    """A one-row frame of indicators as ``(kpi, value double)`` rows."""
-    cols = one_row.columns
-    typed = one_row.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    return typed.unpivot([], cols, "kpi", "value")
+def as_kpi_rows(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Indicator columns as ``(by..., kpi, value double)`` rows."""
+    cols = [c for c in frame.columns if c not in by]
+    typed = frame.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
+    return typed.unpivot(list(by), cols, "kpi", "value")
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -62,29 +62,31 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def patient_kpi_rows(p: DataFrame, as_of=None) -> DataFrame:
+def patient_kpi_rows(p: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     return _union(
         [
-            as_kpi_rows(P.headline_kpis(p)),
-            as_kpi_rows(P.mean_family_income(p)),
-            as_kpi_rows(P.median_family_income(p)),
-            as_kpi_rows(P.avg_patient_age(p, as_of)),
+            as_kpi_rows(P.headline_kpis(p, by), by),
+            as_kpi_rows(P.mean_family_income(p, by), by),
+            as_kpi_rows(P.median_family_income(p, by=by), by),
+            as_kpi_rows(P.avg_patient_age(p, as_of, by), by),
         ]
     )
 
 
-def condition_kpi_rows(c: DataFrame, as_of=None) -> DataFrame:
+def condition_kpi_rows(c: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     return _union(
         [
-            as_kpi_rows(CO.condition_kpis(c, as_of)),
-            as_kpi_rows(CO.patient_complexity_score(c)),
-            as_kpi_rows(CO.average_time_to_cure(c)),
+            as_kpi_rows(CO.condition_kpis(c, as_of, by), by),
+            as_kpi_rows(CO.patient_complexity_score(c, by), by),
+            as_kpi_rows(CO.average_time_to_cure(c, by), by),
         ]
     )
 
 
-def encounter_kpi_rows(e: DataFrame, as_of=None) -> DataFrame:
-    return _union([as_kpi_rows(E.recent_visit_activity(e, as_of)), as_kpi_rows(E.recent_visit_finance(e, as_of))])
+def encounter_kpi_rows(e: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
+    return _union(
+        [as_kpi_rows(E.recent_visit_activity(e, as_of, by), by), as_kpi_rows(E.recent_visit_finance(e, as_of, by), by)]
+    )
 
 
 def executive_overview(p: DataFrame, c: DataFrame, e: DataFrame, as_of=None) -> DataFrame:
@@ -109,31 +111,6 @@ def executive_overview(p: DataFrame, c: DataFrame, e: DataFrame, as_of=None) ->
 # indicator history
 
 
-def patients_as_of(p: DataFrame, day) -> DataFrame:
-    """Patients as the table stood at the end of ``day``: later births dropped, later deaths undone."""
-    d = F.lit(C.to_date(day))
-    kept = p.filter(F.col("birth_date").isNull() | (F.col("birth_date") <= d))
-    return kept.withColumn("death_date", F.when(F.col("death_date") <= d, F.col("death_date")))
-
-
-def conditions_as_of(c: DataFrame, day) -> DataFrame:
-    """Conditions at the end of ``day``: later onsets dropped, later resolutions reopened."""
-    d = F.lit(C.to_date(day))
-    kept = c.filter(F.col("onset_date").isNull() | (F.col("onset_date") <= d))
-    return kept.withColumn("resolved_date", F.when(F.col("resolved_date") <= d, F.col("resolved_date")))
-
-
-def encounters_as_of(e: DataFrame, day) -> DataFrame:
-    """Visits begun by the end of ``day``; a visit still running then ends at its midnight."""
-    day = C.to_date(day)
-    midnight = C.as_of_midnight(day)
-    next_midnight = C.as_of_midnight(day + _dt.timedelta(days=1))
-    kept = e.filter(F.col("start_ts") < next_midnight)
-    return kept.withColumn(
-        "end_ts", F.when(F.col("end_ts").isNull() | (F.col("end_ts") > midnight), midnight).otherwise(F.col("end_ts"))
-    )
-
-
 def _months_before(day: _dt.date, months: int) -> _dt.date:
     y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
     m += 1
@@ -152,16 +129,62 @@ def history_dates(as_of=None) -> dict[str, _dt.date]:
     }
 
 
+def _snapshots(df: DataFrame, dates: dict[str, _dt.date], starts: F.Column) -> DataFrame:
+    """Each row once per snapshot it belongs to, with ``period`` and ``day`` columns.
+
+    The current snapshot holds every row; an earlier one holds the rows
+    that had started by the end of its day (``starts`` is the start date).
+    One scan feeds all snapshots.
+    """
+    snaps = F.array(
+        *[
+            F.struct(F.lit(period).alias("period"), F.lit(day).alias("day"), F.lit(period != "value").alias("past"))
+            for period, day in dates.items()
+        ]
+    )
+
+    def keep(s: F.Column) -> F.Column:
+        return ~s["past"] | starts.isNull() | (starts <= s["day"])
+
+    return df.withColumn("_s", F.explode(F.filter(snaps, keep))).select(
+        "*", F.col("_s.period").alias("period"), F.col("_s.day").alias("day"), F.col("_s.past").alias("_past")
+    ).drop("_s")
+
+
+def patients_history(p: DataFrame, dates: dict[str, _dt.date]) -> DataFrame:
+    """Patients per snapshot: later births absent, later deaths undone."""
+    s = _snapshots(p, dates, F.col("birth_date"))
+    undo = F.col("_past") & (F.col("death_date") > F.col("day"))
+    return s.withColumn("death_date", F.when(~undo, F.col("death_date"))).drop("_past")
+
+
+def conditions_history(c: DataFrame, dates: dict[str, _dt.date]) -> DataFrame:
+    """Conditions per snapshot: later onsets absent, later resolutions reopened."""
+    s = _snapshots(c, dates, F.col("onset_date"))
+    undo = F.col("_past") & (F.col("resolved_date") > F.col("day"))
+    return s.withColumn("resolved_date", F.when(~undo, F.col("resolved_date"))).drop("_past")
+
+
+def encounters_history(e: DataFrame, dates: dict[str, _dt.date]) -> DataFrame:
+    """Visits per snapshot: later visits absent, a visit running past the day ends at its midnight."""
+    s = _snapshots(e, dates, F.to_date("start_ts"))
+    midnight = F.to_timestamp(F.col("day"))
+    cut = F.col("_past") & (F.col("end_ts").isNull() | (F.col("end_ts") > midnight))
+    return s.withColumn("end_ts", F.when(cut, midnight).otherwise(F.col("end_ts"))).drop("_past")
+
+
 def kpi_history(
     p: DataFrame, c: DataFrame, e: DataFrame, as_of=None, method: str = "measured"
 ) -> DataFrame:
     """Each headline indicator now and one week, one month and one year before.
 
     ``method="measured"`` recomputes every indicator on the tables as they
-    stood at each earlier date.  ``method="placeholder"`` reproduces the
-    dashboard's stand-in, the current value times 0.98, 0.92 and 0.75
-    rounded to 2 decimals (0 when the value is NULL), and says so in the
-    ``method`` column.
+    stood at each earlier date.  Rows are labelled with the snapshots they
+    belong to and every indicator family is aggregated once, grouped by
+    snapshot, so each table is scanned once per family rather than once
+    per date.  ``method="placeholder"`` reproduces the dashboard's stand-in,
+    the current value times 0.98, 0.92 and 0.75 rounded to 2 decimals (0
+    when the value is NULL), and says so in the ``method`` column.
     """
     dates = history_dates(as_of)
     if method == "placeholder":
@@ -173,14 +196,14 @@ def kpi_history(
         return now.select("kpi", "value", *cols, F.lit("placeholder").alias("method"))
     if method != "measured":
         raise ValueError(f"unknown method {method!r}")
-    snaps = []
-    for period, day in dates.items():
-        if period == "value":
-            snap = kpi_snapshot(p, c, e, day)
-        else:
-            snap = kpi_snapshot(patients_as_of(p, day), conditions_as_of(c, day), encounters_as_of(e, day), day)
-        snaps.append(snap.withColumn("period", F.lit(period)))
-    long = _union(snaps)
+    by, day = ["period"], F.col("day")
+    long = _union(
+        [
+            patient_kpi_rows(patients_history(p, dates), day, by),
+            condition_kpi_rows(conditions_history(c, dates), day, by),
+            encounter_kpi_rows(encounters_history(e, dates), day, by),
+        ]
+    )
     wide = long.groupBy("kpi").pivot("period", list(dates)).agg(F.first("value"))
     return wide.select("kpi", "value", *PERIODS, F.lit("measured").alias("method"))
 

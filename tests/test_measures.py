@@ -155,3 +155,30 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         a = sorted(map(tuple, fn(c).collect()))
         b = sorted(map(tuple, fn(c.repartition(7, "code")).collect()))
         assert a == b
+
+
+def test_kpi_history_equals_recomputing_each_date(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from caregrid.operators import reports as R
+
+    raw_dir = os.path.join(data_root, "sf0.01")
+    p, c, e = jobs.patients(spark, raw_dir), jobs.conditions(spark, raw_dir), jobs.encounters(spark, raw_dir)
+    hist = {r["kpi"]: r for r in R.kpi_history(p, c, e, "2026-06-30").collect()}
+    assert len(hist) == 24
+    for period, day in R.history_dates("2026-06-30").items():
+        d = F.lit(day)
+        if period == "value":
+            pp, cc, ee = p, c, e
+        else:
+            pp = p.filter(F.col("birth_date").isNull() | (F.col("birth_date") <= d)).withColumn(
+                "death_date", F.when(F.col("death_date") <= d, F.col("death_date")))
+            cc = c.filter(F.col("onset_date").isNull() | (F.col("onset_date") <= d)).withColumn(
+                "resolved_date", F.when(F.col("resolved_date") <= d, F.col("resolved_date")))
+            midnight = F.to_timestamp(d)
+            ee = e.filter(F.to_date("start_ts") <= d).withColumn(
+                "end_ts", F.when(F.col("end_ts") > midnight, midnight).otherwise(F.col("end_ts")))
+        want = {r["kpi"]: r["value"] for r in R.kpi_snapshot(pp, cc, ee, day).collect()}
+        for kpi, v in want.items():
+            got = hist[kpi][period]
+            assert (got is None and v is None) or got == pytest.approx(v, rel=1e-9), (period, kpi)
