@@ -171,7 +171,7 @@ def income_inequality_index(p: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("f"))
     )
     ranked = global_positions(
-        values, magnitude_bucket(F.col("income")), [F.col("income")], F.col("f"), "d", "b"
+        values, magnitude_bucket(F.col("income"), 256), [F.col("income")], F.col("f"), "d", "b"
     )
     x = F.col("income").cast("decimal(20,0)")
     f = F.col("f").cast("decimal(20,0)")
@@ -205,18 +205,24 @@ def survival_curve(p: DataFrame, as_of=None) -> DataFrame:
     and ``survival = round(previous * step, 3)`` from 1.  This divides by
     those who reached the bin's end, so it is not a Kaplan-Meier estimate:
     a step can be zero or negative, and deaths at age 0 fall in no bin.
-    All 34 cells come from a single aggregation pass.
+    Patient rows are first reduced to an (gender, age, dead) histogram of a
+    few hundred rows; the 34 cells are sums over that histogram.
     """
-    age = age_years(as_of)
-    rows = p.filter(F.col("birth_date").isNotNull())
-    dead = F.col("death_date").isNotNull()
+    hist = (
+        p.filter(F.col("birth_date").isNotNull() & F.col("gender").isin("M", "F"))
+        .groupBy("gender", age_years(as_of).alias("age"), F.col("death_date").isNotNull().alias("dead"))
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    age, dead, k = F.col("age"), F.col("dead"), F.col("k")
     cells = []
     for g in ("M", "F"):
         is_g = F.col("gender") == g
-        at_risk = F.array(*[F.count_if(is_g & (age >= b)) for b in SURVIVAL_BINS])
-        deaths = F.array(*[F.count_if(is_g & dead & (age > b - 5) & (age <= b)) for b in SURVIVAL_BINS])
-        cells += [at_risk.alias(f"r_{g}"), deaths.alias(f"d_{g}")]
-    one = rows.agg(*cells)
+        at_risk = F.array(*[F.sum(F.when(is_g & (age >= b), k).otherwise(0)) for b in SURVIVAL_BINS])
+        deaths = F.array(
+            *[F.sum(F.when(is_g & dead & (age > b - 5) & (age <= b), k).otherwise(0)) for b in SURVIVAL_BINS]
+        )
+        cells += [at_risk.cast("array<bigint>").alias(f"r_{g}"), deaths.cast("array<bigint>").alias(f"d_{g}")]
+    one = hist.agg(*cells)
     per_gender = one.select(
         F.explode(
             F.array(

@@ -61,7 +61,7 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     counts = df.filter(F.col(f"`{column}`").isNotNull()).groupBy(text.alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    bucket = F.struct((-F.col("n")).alias("neg_n"), F.substring("value", 1, 2).alias("prefix"))
+    bucket = F.struct((-F.col("n")).alias("neg_n"), F.substring("value", 1, 4).alias("prefix"))
     ranked = global_positions(counts, bucket, [F.col("n").desc(), F.col("value").asc()], index_col="rank")
     return ranked.select("value", "n", F.col("rank").cast("long")).drop("_before")
 
@@ -99,14 +99,13 @@ TIMELINE_COLUMNS: Mapping[str, tuple[str, str | None, str | None]] = {
 def patient_record_lookup(tables: Mapping[str, DataFrame], patient_id: str | None = None) -> DataFrame:
     """Every raw record of one patient across the tables, as one timeline.
 
-    ``patient_id`` defaults to the smallest id in the patient table, taken
-    as a scalar subquery.  With an explicit id the equality filter reaches
-    each Parquet scan.
+    ``patient_id`` defaults to the smallest id in the patient table (one
+    scalar fetched first), so the equality filter is a literal that reaches
+    each Parquet scan and can skip row groups.
     """
     if patient_id is None:
-        target = tables["patients"].agg(F.min("patient_id")).scalar()
-    else:
-        target = F.lit(patient_id)
+        patient_id = tables["patients"].agg(F.min("patient_id")).first()[0]
+    target = F.lit(patient_id).cast("string")
     parts = []
     for name, (when_col, code_col, text_col) in TIMELINE_COLUMNS.items():
         if name not in tables:
