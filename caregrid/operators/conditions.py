@@ -381,6 +381,10 @@ def recurrence_gap(c: DataFrame) -> DataFrame:
     return agg.select("concept", C.trunc_div("s", "k").cast("long").alias("avg_gap_days"))
 
 
+#: Largest link table (rows) that ``transition_rank`` broadcasts; above it, it shuffles.
+RANK_BROADCAST_LINKS = 2_000_000
+
+
 def transition_rank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -390,15 +394,17 @@ def transition_rank(
 ) -> DataFrame:
     """Stationary visit share of a damped random walk along transitions.
 
-    Power iteration over the edge list, all as DataFrame joins.  Each step
-    spreads every node's rank over its outgoing edges in proportion to
+    Power iteration over the edge list, all as DataFrame operations.  Each
+    step spreads every node's rank over its outgoing edges in proportion to
     ``n``, spreads the rank of nodes without outgoing edges evenly, and adds
     the teleport share ``(1 - damping) / N``.  Every node also links to
     itself with weight 0, which carries its previous rank and flags through
-    the step, so a step reads the rank table once.  Lineage is cut with a
-    reliable checkpoint (the cluster's ``spark.checkpoint.dir``) every
-    ``check_every`` steps, where the L1 change is measured; iteration stops
-    below ``tol``.
+    the step, so a step reads the rank table once.  The static link table
+    (at most one row per edge and node) is broadcast only when its counted
+    size is below ``RANK_BROADCAST_LINKS`` and joined by shuffle otherwise.
+    Lineage is cut with a reliable checkpoint (the cluster's
+    ``spark.checkpoint.dir``) every ``check_every`` steps, where the L1
+    change is measured; iteration stops below ``tol``.
     """
     e = edges.select("src", "dst", F.col("n").cast("double").alias("n"))
     out_w = e.groupBy("src").agg(F.sum("n").alias("out"))
@@ -415,6 +421,8 @@ def transition_rank(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("self")
     )
     links = weights.unionByName(selves).checkpoint()
+    if links.count() <= RANK_BROADCAST_LINKS:
+        links = F.broadcast(links)
     rank = nodes.select("node", "has_out", "size", (F.lit(1.0) / F.col("size")).alias("rank")).checkpoint()
     everyone = Window.partitionBy()
     for step in range(1, max_iter + 1):

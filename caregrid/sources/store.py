@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,3 +85,17 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed version of {table!r} below {root}")
     return spark.read.parquet(version_path(root, table, version))
+
+
+def materialize(df: DataFrame, root: str | None = None, table: str | None = None) -> DataFrame:
+    """Keep a cleaned table for reuse by several measures.
+
+    With ``root`` and ``table`` the rows are written as a new committed
+    version below ``root`` and read back, so the copy outlives the session
+    and survives lost executors.  Without them the rows are persisted in
+    memory, spilling to disk, for the life of the session; the caller
+    unpersists when done.
+    """
+    if root is not None and table is not None:
+        return df.sparkSession.read.parquet(write_table(df, root, table))
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
