@@ -101,7 +101,8 @@ def ingest_encounters(
                 .select("encounter_id", INGEST_MONTH)
             )
             fresh = fresh.join(known, ["encounter_id", INGEST_MONTH], "left_anti")
-        fresh.write.mode("append").partitionBy(INGEST_MONTH).parquet(target)
+        # Sorting by the partition column lets each task write one file per month at a time.
+        fresh.sortWithinPartitions(INGEST_MONTH).write.mode("append").partitionBy(INGEST_MONTH).parquet(target)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
     query = writer.trigger(availableNow=True).start() if once else writer.start()
@@ -133,7 +134,7 @@ def monthly_visits(
         part = batch.groupBy(
             F.date_format(C.month_start("start_ts"), "yyyy-MM-dd").alias("month"), "hospital_id", "patient_id"
         ).agg(F.count(F.lit(1)).alias("visits"), F.sum("total_fee").alias("revenue"))
-        part = part.withColumn("batch_id", F.lit(batch_id))
+        part = part.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("month")
         (
             part.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -150,7 +151,8 @@ def monthly_visits(
             F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         )
         (
-            running.write.mode("overwrite")
+            running.sortWithinPartitions("month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(totals)

@@ -182,3 +182,15 @@ def test_kpi_history_equals_recomputing_each_date(spark, data_root):
         for kpi, v in want.items():
             got = hist[kpi][period]
             assert (got is None and v is None) or got == pytest.approx(v, rel=1e-9), (period, kpi)
+
+
+def test_approx_monthly_patients_within_tolerance(spark, data_root):
+    from caregrid.operators import encounters as E
+
+    e = jobs.encounters(spark, os.path.join(data_root, "sf0.01"))
+    approx = {r["month"]: (r["visits"], r["approx_patients"]) for r in E.approx_monthly_patients(e).collect()}
+    exact = {r["month"]: (r["visits"], r["unique_patients"]) for r in E.monthly_visit_report(e).collect()}
+    assert set(approx) == set(exact)
+    for month, (visits, c) in exact.items():
+        assert approx[month][0] == visits
+        assert abs(approx[month][1] - c) <= 0.10 * c + 2
