@@ -370,15 +370,36 @@ def recurrence_gap(c: DataFrame) -> DataFrame:
     Episodes of a (patient, concept) are ordered by onset, then resolution
     with NULLs last; a gap after an unresolved episode is undefined.  Only
     positive gaps count; the mean is truncated toward zero.
+
+    Identical episodes are collapsed first, with their multiplicity ``k``:
+    they are adjacent in that order, so the first copy's gap is measured
+    from the previous distinct episode and each of the other ``k - 1``
+    copies has the gap ``onset - resolved`` of its twin.  The window then
+    sees distinct episodes only, so a group made of many copies of one
+    record is never sorted row by row in one task.
     """
+    episodes = c.groupBy("patient_id", "concept", "onset_date", "resolved_date").agg(
+        F.count(F.lit(1)).alias("k")
+    )
     w = Window.partitionBy("patient_id", "concept").orderBy(
         F.col("onset_date").asc_nulls_last(), F.col("resolved_date").asc_nulls_last()
     )
-    gaps = c.select(
-        "concept", F.datediff(F.col("onset_date"), F.lag("resolved_date").over(w)).alias("gap")
-    ).filter(F.col("gap") > 0)
-    agg = gaps.groupBy("concept").agg(F.sum("gap").alias("s"), F.count(F.lit(1)).alias("k"))
-    return agg.select("concept", C.trunc_div("s", "k").cast("long").alias("avg_gap_days"))
+    first_gap = F.datediff(F.col("onset_date"), F.lag("resolved_date").over(w))
+    twin_gap = F.datediff(F.col("onset_date"), F.col("resolved_date"))
+    gaps = episodes.select("concept", "k", first_gap.alias("g1"), twin_gap.alias("g2"))
+    kept_first = F.col("g1") > 0
+    kept_twin = (F.col("g2") > 0) & (F.col("k") > 1)
+    agg = gaps.groupBy("concept").agg(
+        (
+            F.sum(F.when(kept_first, F.col("g1")).otherwise(0))
+            + F.sum(F.when(kept_twin, F.col("g2") * (F.col("k") - 1)).otherwise(0))
+        ).alias("s"),
+        (
+            F.count_if(kept_first)
+            + F.sum(F.when(kept_twin, F.col("k") - 1).otherwise(0))
+        ).alias("n"),
+    )
+    return agg.filter(F.col("n") > 0).select("concept", C.trunc_div("s", "n").cast("long").alias("avg_gap_days"))
 
 
 #: Largest link table (rows) that ``transition_rank`` broadcasts; above it, it shuffles.
