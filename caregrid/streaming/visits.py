@@ -10,10 +10,11 @@ batch) changes nothing:
   ``encounter_id`` already in the table.  A repeat of a visit is identical
   to it, start month included, and the table is partitioned by start
   month, so the check reads only the months present in the batch.
-* ``monthly_visits`` writes each batch's per-(month, hospital, patient)
-  partial sums to its own partition (overwritten on replay), then rebuilds
-  the running totals of just the months the batch touched.  Late rows
-  count in their own month; nothing is dropped for lateness.
+* ``monthly_visits`` keeps the (month, hospital, patient) keys it has seen
+  and one small per-hospital increment per batch, each in the batch's own
+  partitions (overwritten on replay), then rebuilds the running totals of
+  just the months the batch touched.  Late rows count in their own month;
+  nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def ingest_encounters(
                 .select("encounter_id", INGEST_MONTH)
             )
             fresh = fresh.join(known, ["encounter_id", INGEST_MONTH], "left_anti")
-        # Sorting by the partition column lets each task write one file per month at a time.
+        # Sorting by the partition column lets each task write one month's file at a time.
         fresh.sortWithinPartitions(INGEST_MONTH).write.mode("append").partitionBy(INGEST_MONTH).parquet(target)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
@@ -112,6 +113,17 @@ def ingest_encounters(
     return spark.read.parquet(target).drop(INGEST_MONTH)
 
 
+def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Replace just the partitions of ``df`` below ``path`` (a replay rewrites the same ones)."""
+    (
+        df.sortWithinPartitions(*cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .parquet(path)
+    )
+
+
 def monthly_visits(
     spark: SparkSession,
     source: str,
@@ -121,42 +133,65 @@ def monthly_visits(
 ) -> DataFrame:
     """Running visits, distinct patients and revenue per month and hospital.
 
-    Returns the running-total table.  Distinct patients stay exact: the
-    partials keep one row per (month, hospital, patient) per batch, and a
-    month's total counts distinct patients across all of its partials.
+    Returns the running-total table.  Three tables below the job's folder
+    carry the state, each partitioned by month and batch:
+
+    * ``seen``: the (month, hospital, patient) keys, each stored by the
+      batch that first saw it.  A batch anti-joins its keys with the keys of
+      the same months from other batches, so distinct patients stay exact.
+    * ``increments``: per batch, one row per (month, hospital) with its
+      visits, revenue and newly seen patients.
+    * ``totals``: the running result, rebuilt for the touched months from
+      their increments, which are one row per hospital and batch.
+
+    A replayed batch overwrites its own partitions with the same rows, so
+    restarts neither lose nor double-count anything.
     """
     ensure_utc(spark)
     base = _stream_dir(spark, store, "monthly_visits", source)
-    partials, totals = f"{base}/partials", f"{base}/totals"
+    seen, increments, totals = f"{base}/seen", f"{base}/increments", f"{base}/totals"
     stream = read_raw_stream(spark, source, "encounters", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(
-            F.date_format(C.month_start("start_ts"), "yyyy-MM-dd").alias("month"), "hospital_id", "patient_id"
-        ).agg(F.count(F.lit(1)).alias("visits"), F.sum("total_fee").alias("revenue"))
-        part = part.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("month")
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
-            .parquet(partials)
-        )
-        months = [r[0] for r in part.select("month").distinct().collect()]
+        month = F.date_format(C.month_start("start_ts"), "yyyy-MM-dd")
+        per_patient = batch.groupBy(month.alias("month"), "hospital_id", "patient_id").agg(
+            F.count(F.lit(1)).alias("visits"), F.sum("total_fee").alias("revenue")
+        ).persist()
+        months = [r[0] for r in per_patient.select("month").distinct().collect()]
         if not months:
+            per_patient.unpersist()
             return
-        touched = spark.read.parquet(partials).filter(F.col("month").cast("string").isin(months))
+        keys = per_patient.filter(F.col("patient_id").isNotNull()).select("month", "hospital_id", "patient_id")
+        if _has_table(spark, seen):
+            earlier = (
+                spark.read.parquet(seen)
+                .filter(F.col("month").cast("string").isin(months) & (F.col("batch_id") != batch_id))
+                .select(F.col("month").cast("string").alias("month"), "hospital_id", "patient_id")
+            )
+            keys = keys.join(earlier, ["month", "hospital_id", "patient_id"], "left_anti")
+        _overwrite_partitions(keys.withColumn("batch_id", F.lit(batch_id)), seen, "month", "batch_id")
+        new_patients = (
+            spark.read.parquet(seen)
+            .filter(F.col("month").cast("string").isin(months) & (F.col("batch_id") == batch_id))
+            .groupBy(F.col("month").cast("string").alias("month"), "hospital_id")
+            .agg(F.count(F.lit(1)).alias("new_patients"))
+        )
+        step = (
+            per_patient.groupBy("month", "hospital_id")
+            .agg(F.sum("visits").alias("visits"), F.sum("revenue").alias("revenue"))
+            .join(new_patients, ["month", "hospital_id"], "left")
+            .select("month", "hospital_id", "visits", "revenue",
+                    F.coalesce("new_patients", F.lit(0)).alias("new_patients"), F.lit(batch_id).alias("batch_id"))
+        )
+        _overwrite_partitions(step, increments, "month", "batch_id")
+        per_patient.unpersist()
+        touched = spark.read.parquet(increments).filter(F.col("month").cast("string").isin(months))
         running = touched.groupBy(F.col("month").cast("string").alias("month"), "hospital_id").agg(
             F.sum("visits").alias("visits"),
-            F.count_distinct("patient_id").alias("patients"),
+            F.sum("new_patients").alias("patients"),
             F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         )
-        (
-            running.sortWithinPartitions("month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(totals)
-        )
+        _overwrite_partitions(running, totals, "month")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
     query = writer.trigger(availableNow=True).start() if once else writer.start()

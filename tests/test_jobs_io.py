@@ -71,6 +71,9 @@ def test_stream_ingest_survives_restart_and_late_repeats(spark, scratch_dir):
         raw_frame(spark, "encounters", rows).coalesce(1).write.parquet(f"{source}/part{i}")
     first = S.ingest_encounters(spark, f"{source}/*", store=store)
     assert sorted(r["encounter_id"] for r in first.collect()) == ["e1", "e2", "e3"]
+    early = S.monthly_visits(spark, f"{source}/*", store=store)
+    assert {(str(r["month"]), r["hospital_id"]): r["patients"] for r in early.collect()} == {
+        ("2024-01-01", "h1"): 1, ("2024-02-01", "h1"): 0, ("2024-03-01", "h1"): 1}
     raw_frame(spark, "encounters", batches[2]).coalesce(1).write.parquet(f"{source}/part2")
     second = S.ingest_encounters(spark, f"{source}/*", store=store)
     assert sorted(r["encounter_id"] for r in second.collect()) == ["e1", "e2", "e3", "e4"]
