@@ -283,13 +283,15 @@ def top_comorbidity_pairs(pairs: DataFrame, k: int = 15) -> DataFrame:
 def concept_pair_grid(c: DataFrame) -> DataFrame:
     """For every ordered pair of different concepts, the product of their row counts.
 
-    The concept counts are gathered into one array (one entry per concept
-    present) and expanded twice, so no join is planned; the output holds
-    one row per ordered concept pair, as the measure defines.
+    The per-concept counts (one entry per concept in the vocabulary) are
+    gathered into one array and expanded once per side, so no join is
+    planned.  The first expansion is spread over the cluster before the
+    second, so the output, one row per ordered concept pair as the measure
+    defines, is produced in parallel rather than by one task.
     """
     counts = c.groupBy("concept").agg(F.count(F.lit(1)).alias("k"))
     one = counts.agg(F.collect_list(F.struct("concept", "k")).alias("cs"))
-    left = one.select(F.explode("cs").alias("a"), "cs")
+    left = one.select(F.explode("cs").alias("a"), "cs").repartition(F.col("a.concept"))
     grid = left.select("a", F.explode("cs").alias("b"))
     grid = grid.filter(~F.col("a.concept").eqNullSafe(F.col("b.concept")))
     return grid.select(
