@@ -1,8 +1,9 @@
 """Session-level settings shared by the jobs.
 
-The library never invents storage locations on its own: anything it writes
-goes below a folder the caller names, or below the shared folder the cluster
-names in ``spark.checkpoint.dir``.
+Anything the library writes goes below a folder the caller names, or below
+the shared folder the cluster names in ``spark.checkpoint.dir``; only a
+``local`` master, which runs on one machine, falls back to a temporary
+folder when none is named.
 """
 
 from __future__ import annotations
@@ -16,16 +17,6 @@ from pyspark.sql import SparkSession
 #: measure takes an explicit as-of date instead of reading the wall clock.
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 
-#: Settings a job session should carry.  UTC is required: month buckets,
-#: local-time labels and "midnight of the as-of date" are defined in UTC.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 _WAREHOUSE_KEY = "spark.caregrid.warehouse"
 
 
