@@ -60,8 +60,9 @@ def _age(birth, death, as_of=pd.Timestamp("2026-06-30")):
     return int((end - birth).days / 365.25)
 
 
-def test_survival_curve_brute_force(spark, data_root):
-    p = jobs.patients(spark, os.path.join(data_root, "sf0.01"))
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_survival_curve_brute_force(spark, data_root, dataset):
+    p = jobs.patients(spark, os.path.join(data_root, dataset))
     got = {(r["gender"], r["age_bin"]): r for r in P.survival_curve(p).collect()}
     df = p.select("birth_date", "death_date", "gender").toPandas()
     df = df[df.birth_date.notna()]
