@@ -182,7 +182,7 @@ def kpi_history(
     stood at each earlier date.  Rows are labelled with the snapshots they
     belong to and every indicator family is aggregated once, grouped by
     snapshot, so each table is scanned once per family rather than once
-    per date.  ``method="placeholder"`` reproduces the dashboard's stand-in,
+    per date.  ``method="placeholder"`` returns fixed-factor stand-ins instead:
     the current value times 0.98, 0.92 and 0.75 rounded to 2 decimals (0
     when the value is NULL), and says so in the ``method`` column.
     """

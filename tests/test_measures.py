@@ -195,3 +195,25 @@ def test_approx_monthly_patients_within_tolerance(spark, data_root):
     for month, (visits, c) in exact.items():
         assert approx[month][0] == visits
         assert abs(approx[month][1] - c) <= 0.10 * c + 2
+
+
+def test_placeholder_history_and_change_verdicts(spark, data_root):
+    from caregrid.operators import reports as R
+
+    raw_dir = os.path.join(data_root, "sf0.001")
+    p, c, e = jobs.patients(spark, raw_dir), jobs.conditions(spark, raw_dir), jobs.encounters(spark, raw_dir)
+    hist = R.kpi_history(p, c, e, "2026-06-30", method="placeholder").collect()
+    assert len(hist) == 24 and {r["method"] for r in hist} == {"placeholder"}
+    for r in hist:
+        v = r["value"] or 0.0
+        assert r["prev_year"] == pytest.approx(math.floor(v * 0.75 * 100 + 0.5) / 100) or r["value"] is None
+    # Made-up history rows to pin the verdict rules.
+    rows = [("total_patients", 110.0, 100.0), ("average_time_to_cure", 12.0, 10.0),
+            ("average_patient_out_of_pocket", 8.0, 10.0), ("mortality_rate", 5.0, 5.0), ("unique_conditions", 3.0, 0.0)]
+    history = spark.createDataFrame(rows, "kpi string, value double, prev_month double")
+    out = {r["kpi"]: r for r in R.kpi_change(history, "prev_month").collect()}
+    assert out["total_patients"]["verdict"] == "better" and out["total_patients"]["pct"] == pytest.approx(10.0)
+    assert out["average_time_to_cure"]["verdict"] == "worse"
+    assert out["average_patient_out_of_pocket"]["verdict"] == "better"
+    assert out["mortality_rate"]["verdict"] == "flat"
+    assert out["unique_conditions"]["pct"] == 0.0 and out["unique_conditions"]["diff"] == 3.0
