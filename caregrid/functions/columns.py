@@ -199,29 +199,3 @@ def event_type_of(description) -> Column:
 def out_of_pocket(total_fee="total_fee", coverage="coverage") -> Column:
     """total_fee - coverage, with NULL coverage as 0; may be negative."""
     return col(total_fee) - F.coalesce(col(coverage), F.lit(0).cast("decimal(18,2)"))
-
-
-# --------------------------------------------------------------------------
-# diversity
-
-def gini_simpson_index(n_total, sum_squares) -> Column:
-    """trunc((1 - sum (k/n)^2) * 100) from n and sum of k^2, exactly.
-
-    Uses integer arithmetic, (n^2 - sum k^2) * 100 div n^2, so a score on
-    an integer boundary is never nudged below it by rounding.
-    """
-    n = col(n_total).cast("decimal(38,0)")
-    s = col(sum_squares).cast("decimal(38,0)")
-    return F.when(n > 0, _div((n * n - s) * 100, n * n).cast("long"))
-
-
-def entropy_from_counts(n_total, sum_n_log2_n) -> Column:
-    """Shannon entropy in bits, log2(N) - sum(n log2 n) / N, rounded to 3."""
-    n = col(n_total).cast("double")
-    h = F.log2(n) - col(sum_n_log2_n) / n
-    return round_half_up(F.greatest(h, F.lit(0.0)), 3)
-
-
-def n_log2_n(n) -> Column:
-    c = col(n).cast("double")
-    return c * F.log2(c)
