@@ -217,3 +217,26 @@ def test_placeholder_history_and_change_verdicts(spark, data_root):
     assert out["average_patient_out_of_pocket"]["verdict"] == "better"
     assert out["mortality_rate"]["verdict"] == "flat"
     assert out["unique_conditions"]["pct"] == 0.0 and out["unique_conditions"]["diff"] == 3.0
+
+
+@pytest.mark.parametrize(
+    "table,column",
+    [("patients", "patient_id"), ("conditions", "onset_date"), ("encounters", "total_fee"),
+     ("medications", "quantity"), ("allergies", "severity"), ("encounters", "patient_id")],
+)
+def test_value_counts_ranks_like_a_plain_sort(spark, data_root, table, column):
+    from caregrid.operators import profiling as N
+
+    raw = jobs.raw(spark, os.path.join(data_root, "odd"), table)
+    got = [(r["value"], r["n"], r["rank"]) for r in N.value_counts(raw, column).orderBy("rank").collect()]
+    values = [r[0] for r in raw.select(N._as_text(raw, column).alias("v")).filter("v IS NOT NULL").collect()]
+    counts = pd.Series(values).value_counts()
+    ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    assert got == [(v, n, i + 1) for i, (v, n) in enumerate(ordered)]
+
+
+def test_gini_matches_pairwise_definition_on_odd_rows(spark, data_root):
+    p = jobs.patients(spark, os.path.join(data_root, "odd"))
+    x = np.array([r[0] for r in p.select("income").dropna().collect()], dtype=float)
+    want = np.abs(x[:, None] - x[None, :]).sum() / (2 * len(x) * x.sum())
+    assert P.income_inequality_index(p).first()["gini"] == pytest.approx(want, rel=1e-9)
