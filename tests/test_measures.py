@@ -240,3 +240,40 @@ def test_gini_matches_pairwise_definition_on_odd_rows(spark, data_root):
     x = np.array([r[0] for r in p.select("income").dropna().collect()], dtype=float)
     want = np.abs(x[:, None] - x[None, :]).sum() / (2 * len(x) * x.sum())
     assert P.income_inequality_index(p).first()["gini"] == pytest.approx(want, rel=1e-9)
+
+
+def test_recurrence_gap_across_years_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from caregrid.operators.cleaning import clean_conditions
+
+    rng = random.Random(7)
+    rows = []
+    # Made-up episodes: three patients (one NULL), two concepts, spread over four years,
+    # with exact copies, open episodes and a few missing onsets.
+    for _ in range(400):
+        onset = None if rng.random() < 0.03 else dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(1460))
+        resolved = None if (onset is None or rng.random() < 0.2) else onset + dt.timedelta(days=rng.randrange(-3, 60))
+        row = {"patient_id": rng.choice(["a", "b", None]), "description": rng.choice(["Flu (disorder)", "Cough (finding)"]),
+               "onset_date": onset, "resolved_date": resolved, "code": 1}
+        rows.extend([row] * rng.choice([1, 1, 1, 2, 3]))
+    c = clean_conditions(raw_frame(spark, "conditions", rows))
+    got = {r["concept"]: r["avg_gap_days"] for r in CO.recurrence_gap(c).collect()}
+
+    far = dt.date(9999, 12, 31)
+    frame = pd.DataFrame(rows)
+    frame["concept"] = frame["description"].str.split(" \\(").str[0]
+    want = {}
+    for concept, sub in frame.groupby("concept"):
+        gaps = []
+        for _, grp in sub.groupby(sub["patient_id"].fillna("\\0"), sort=False):
+            ordered = sorted(grp.itertuples(), key=lambda r: (r.onset_date or far, r.resolved_date or far))
+            for prev, cur in zip(ordered, ordered[1:]):
+                if prev.resolved_date is not None and cur.onset_date is not None:
+                    g = (cur.onset_date - prev.resolved_date).days
+                    if g > 0:
+                        gaps.append(g)
+        if gaps:
+            want[concept] = int(sum(gaps) / len(gaps))
+    assert got == want
