@@ -150,22 +150,28 @@ def most_expensive_causes(e: DataFrame, k: int = 10) -> DataFrame:
     return top.select("reason", C.mean_cents_half_up("t", "m").alias("avg_fee"), F.col("rank").cast("int"))
 
 
-def high_cost_anomaly_index(e: DataFrame, z: float = 2.0) -> DataFrame:
+def high_cost_anomaly_index(e: DataFrame, z: float = 2.0, salts: int = 32) -> DataFrame:
     """Per reason, visits costing more than mean + ``z`` sample standard deviations.
 
-    The per-reason statistics are one small aggregate joined back on the
-    reason.  The join is left to adaptive execution, which broadcasts the
-    statistics when small and otherwise splits a hot reason across tasks
-    (skew-join handling), so a reason holding most visits is not one task.
+    The per-reason statistics are one small aggregate joined back to the
+    visits.  The join is salted so that a reason holding most visits is not
+    one task: each visit gets a salt in ``[0, salts)`` from a hash of its own
+    fields, the statistics are repeated once per salt, and the join key is
+    (reason, salt).  The statistics table grows only by the factor
+    ``salts``; the visits are not copied.
     """
     rows = e.filter(F.col("reason").isNotNull() & (F.col("reason") != "")).select(
-        "reason", F.col("total_fee").cast("double").alias("fee")
+        "reason",
+        F.col("total_fee").cast("double").alias("fee"),
+        F.pmod(F.xxhash64("encounter_id", "start_ts", "patient_id", "total_fee"), F.lit(salts)).alias("salt"),
     )
     stats = rows.groupBy("reason").agg(F.avg("fee").alias("m"), F.stddev_samp("fee").alias("s"))
     stats = stats.filter(F.col("s").isNotNull() & (F.col("s") > 0)).select(
-        "reason", (F.col("m") + F.lit(float(z)) * F.col("s")).alias("limit")
+        "reason",
+        (F.col("m") + F.lit(float(z)) * F.col("s")).alias("limit"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"),
     )
-    hits = rows.join(stats, "reason").filter(F.col("fee") > F.col("limit"))
+    hits = rows.join(stats, ["reason", "salt"]).filter(F.col("fee") > F.col("limit"))
     return hits.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
