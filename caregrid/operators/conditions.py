@@ -309,6 +309,9 @@ def disease_transitions(c: DataFrame, max_days: int = 365) -> DataFrame:
     This is a range join: each entry is keyed by (patient, window of
     ``max_days`` days) and matched only against its own window and the
     next one, so a long history never pairs every episode with every other.
+    The qualifying pairs exist only inside the join's tasks: they are
+    counted per (src, dst) map-side before any shuffle, so the network
+    carries at most one partial count per concept pair and task.
     """
     e = (
         c.filter(F.col("patient_id").isNotNull() & F.col("onset_date").isNotNull())
