@@ -66,6 +66,17 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked.select("value", "n", F.col("rank").cast("long")).drop("_before")
 
 
+def frequency_table(df: DataFrame, cols: list[str], where: str | F.Column | None = None) -> DataFrame:
+    """Rows per combination of ``cols`` (rows with a NULL in any of them dropped), most frequent first.
+
+    ``where`` optionally narrows the rows first.  The number of output rows
+    is the cardinality of the combination.  Ties are ordered by the values.
+    """
+    rows = df if where is None else df.filter(where)
+    counts = rows.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), *[F.col(c).asc() for c in cols])
+
+
 def lookup_records(
     df: DataFrame,
     column: str,

@@ -50,3 +50,18 @@ def test_materialize_to_store_and_in_memory(spark, scratch_dir):
     cached = materialize(df)
     assert cached.is_cached
     cached.unpersist()
+
+
+def test_frequency_table_over_two_columns(spark):
+    from caregrid.operators.profiling import frequency_table
+
+    # Made-up allergy classes and severities.
+    df = spark.createDataFrame(
+        [("food", "Mild"), ("food", "Mild"), ("food", None), ("drug", "Severe"), (None, "Mild"), ("drug", "Severe"),
+         ("drug", "Mild")],
+        "agent_class string, severity string",
+    )
+    out = [tuple(r) for r in frequency_table(df, ["agent_class", "severity"]).collect()]
+    assert out == [("drug", "Severe", 2), ("food", "Mild", 2), ("drug", "Mild", 1)]
+    only_food = frequency_table(df, ["severity"], where="agent_class = 'food'").collect()
+    assert [tuple(r) for r in only_food] == [("Mild", 2)]
