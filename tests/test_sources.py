@@ -65,3 +65,24 @@ def test_frequency_table_over_two_columns(spark):
     assert out == [("drug", "Severe", 2), ("food", "Mild", 2), ("drug", "Mild", 1)]
     only_food = frequency_table(df, ["severity"], where="agent_class = 'food'").collect()
     assert [tuple(r) for r in only_food] == [("Mild", 2)]
+
+
+def test_lookup_records_by_list_and_by_frame(spark):
+    from caregrid.operators.profiling import lookup_records
+
+    # Made-up visit rows.
+    df = spark.createDataFrame([("p1", 1), ("p2", 2), ("p1", 3), (None, 4)], "patient_id string, code int")
+    by_list = sorted(r["code"] for r in lookup_records(df, "patient_id", ["p1"]).collect())
+    keys = spark.createDataFrame([("p2",), ("p1",), ("p1",)], "id string")
+    by_frame = sorted(r["code"] for r in lookup_records(df, "patient_id", keys, cols=["code"]).collect())
+    assert by_list == [1, 3] and by_frame == [1, 2, 3]
+
+
+def test_ranked_view_numbers_the_cut(spark):
+    from caregrid.operators.profiling import ranked_view
+
+    df = spark.createDataFrame([("a", 5), ("b", 9), ("c", 5), ("d", 1)], "concept string, score int")
+    top = [(r["concept"], r["rank"]) for r in ranked_view(df, "score", 3, key="concept").collect()]
+    assert top == [("b", 1), ("a", 2), ("c", 3)]
+    low = [(r["concept"], r["rank"]) for r in ranked_view(df, "score", 2, descending=False, key="concept").collect()]
+    assert low == [("d", 1), ("a", 2)]
