@@ -192,79 +192,79 @@ def patient_record_lookup(spark: SparkSession, raw_dir: str, patient_id: str | N
 # patients
 
 
-def patient_headline_kpis(spark, raw_dir):
+def patient_headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.headline_kpis(patients(spark, raw_dir))
 
 
-def mean_family_income(spark, raw_dir):
+def mean_family_income(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.mean_family_income(patients(spark, raw_dir))
 
 
-def median_family_income(spark, raw_dir):
+def median_family_income(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.median_family_income(patients(spark, raw_dir))
 
 
-def avg_patient_age(spark, raw_dir, as_of=AS_OF):
+def avg_patient_age(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.avg_patient_age(patients(spark, raw_dir), as_of)
 
 
-def economic_dependence_ratio(spark, raw_dir, as_of=AS_OF):
+def economic_dependence_ratio(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.economic_dependence_ratio(patients(spark, raw_dir), as_of)
 
 
-def cultural_diversity_score(spark, raw_dir):
+def cultural_diversity_score(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.cultural_diversity_score(patients(spark, raw_dir))
 
 
-def mortality_rate(spark, raw_dir):
+def mortality_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.mortality_rate(patients(spark, raw_dir))
 
 
-def age_wealth_correlation(spark, raw_dir, as_of=AS_OF):
+def age_wealth_correlation(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.age_wealth_correlation(patients(spark, raw_dir), as_of)
 
 
-def income_inequality_index(spark, raw_dir):
+def income_inequality_index(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.income_inequality_index(patients(spark, raw_dir))
 
 
-def survival_curve(spark, raw_dir, as_of=AS_OF):
+def survival_curve(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.survival_curve(patients(spark, raw_dir), as_of)
 
 
-def survival_by_gender(spark, raw_dir, as_of=AS_OF):
+def survival_by_gender(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.survival_by_gender(P.survival_curve(patients(spark, raw_dir), as_of))
 
 
-def demographic_entropy(spark, raw_dir):
+def demographic_entropy(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.demographic_entropy(patients(spark, raw_dir))
 
 
-def city_population_profile(spark, raw_dir):
+def city_population_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.city_population_profile(patients(spark, raw_dir))
 
 
-def wealth_trajectory(spark, raw_dir, as_of=AS_OF):
+def wealth_trajectory(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.wealth_trajectory(patients(spark, raw_dir), as_of)
 
 
-def mortality_by_income(spark, raw_dir):
+def mortality_by_income(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.mortality_by_income(patients(spark, raw_dir))
 
 
-def mortality_matrix(spark, raw_dir):
+def mortality_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.mortality_matrix(P.mortality_by_income(patients(spark, raw_dir)))
 
 
-def economic_dependence_trend(spark, raw_dir, as_of=AS_OF):
+def economic_dependence_trend(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.economic_dependence_trend(patients(spark, raw_dir), as_of)
 
 
-def cultural_diversity_trend(spark, raw_dir, as_of=AS_OF):
+def cultural_diversity_trend(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.cultural_diversity_trend(patients(spark, raw_dir), as_of)
 
 
-def mortality_rate_trend(spark, raw_dir, as_of=AS_OF):
+def mortality_rate_trend(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return P.mortality_rate_trend(patients(spark, raw_dir), as_of)
 
 
@@ -272,93 +272,93 @@ def mortality_rate_trend(spark, raw_dir, as_of=AS_OF):
 # conditions
 
 
-def condition_kpis(spark, raw_dir, as_of=AS_OF):
+def condition_kpis(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return CO.condition_kpis(conditions(spark, raw_dir), as_of)
 
 
-def patient_complexity_score(spark, raw_dir):
+def patient_complexity_score(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.patient_complexity_score(conditions(spark, raw_dir))
 
 
-def average_time_to_cure(spark, raw_dir):
+def average_time_to_cure(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.average_time_to_cure(conditions(spark, raw_dir))
 
 
-def mean_active_conditions(spark, raw_dir):
+def mean_active_conditions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.mean_active_conditions(conditions(spark, raw_dir))
 
 
-def top_active_disorders(spark, raw_dir, k: int = 10):
+def top_active_disorders(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return CO.top_active_disorders(conditions(spark, raw_dir), k)
 
 
-def chronic_vs_acute(spark, raw_dir, as_of=AS_OF):
+def chronic_vs_acute(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return CO.chronic_vs_acute(conditions(spark, raw_dir), as_of)
 
 
-def disease_resolution_efficiency(spark, raw_dir, k: int = 20):
+def disease_resolution_efficiency(spark: SparkSession, raw_dir: str, k: int = 20) -> DataFrame:
     return CO.disease_resolution_efficiency(conditions(spark, raw_dir), k)
 
 
-def top_recurring_disorders(spark, raw_dir, k: int = 10):
+def top_recurring_disorders(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return CO.top_recurring_disorders(conditions(spark, raw_dir), k)
 
 
-def comorbidity_distribution(spark, raw_dir):
+def comorbidity_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.comorbidity_distribution(conditions(spark, raw_dir))
 
 
-def clinical_gravity(spark, raw_dir, k: int = 15):
+def clinical_gravity(spark: SparkSession, raw_dir: str, k: int = 15) -> DataFrame:
     return CO.clinical_gravity(conditions(spark, raw_dir), k)
 
 
-def incidence_velocity(spark, raw_dir):
+def incidence_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.incidence_velocity(conditions(spark, raw_dir))
 
 
-def search_incidence(spark, raw_dir, text: str = "infection"):
+def search_incidence(spark: SparkSession, raw_dir: str, text: str = "infection") -> DataFrame:
     return CO.search_incidence(CO.incidence_velocity(conditions(spark, raw_dir)), text)
 
 
-def comorbidity_pairs(spark, raw_dir):
+def comorbidity_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.comorbidity_pairs(conditions(spark, raw_dir))
 
 
-def top_comorbidity_pairs(spark, raw_dir, k: int = 15):
+def top_comorbidity_pairs(spark: SparkSession, raw_dir: str, k: int = 15) -> DataFrame:
     return CO.top_comorbidity_pairs(CO.comorbidity_pairs(conditions(spark, raw_dir)), k)
 
 
-def concept_pair_grid(spark, raw_dir):
+def concept_pair_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.concept_pair_grid(conditions(spark, raw_dir))
 
 
-def disease_transitions(spark, raw_dir, max_days: int = 365):
+def disease_transitions(spark: SparkSession, raw_dir: str, max_days: int = 365) -> DataFrame:
     return CO.disease_transitions(conditions(spark, raw_dir), max_days)
 
 
-def transition_network(spark, raw_dir, limit: int = 50):
+def transition_network(spark: SparkSession, raw_dir: str, limit: int = 50) -> DataFrame:
     return CO.transition_network(CO.disease_transitions(conditions(spark, raw_dir)), limit)
 
 
-def transition_neighbours(spark, raw_dir, limit: int = 50, concept: str | None = None):
+def transition_neighbours(spark: SparkSession, raw_dir: str, limit: int = 50, concept: str | None = None) -> DataFrame:
     network = CO.transition_network(CO.disease_transitions(conditions(spark, raw_dir)), limit)
     return CO.transition_neighbours(network, concept)
 
 
-def transition_rank(spark, raw_dir, max_days: int = 365):
+def transition_rank(spark: SparkSession, raw_dir: str, max_days: int = 365) -> DataFrame:
     shared_dir(spark)  # the iteration cuts lineage with reliable checkpoints
     return CO.transition_rank(CO.disease_transitions(conditions(spark, raw_dir), max_days))
 
 
-def recurrence_gap(spark, raw_dir):
+def recurrence_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.recurrence_gap(conditions(spark, raw_dir))
 
 
-def age_based_burden(spark, raw_dir):
+def age_based_burden(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.age_based_burden(conditions(spark, raw_dir), patients(spark, raw_dir))
 
 
-def disorder_profile(spark, raw_dir):
+def disorder_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return CO.disorder_profile(conditions(spark, raw_dir))
 
 
@@ -366,59 +366,59 @@ def disorder_profile(spark, raw_dir):
 # encounters
 
 
-def recent_visit_activity(spark, raw_dir, as_of=AS_OF):
+def recent_visit_activity(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return E.recent_visit_activity(encounters(spark, raw_dir, as_of), as_of)
 
 
-def recent_visit_finance(spark, raw_dir, as_of=AS_OF):
+def recent_visit_finance(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return E.recent_visit_finance(encounters(spark, raw_dir, as_of), as_of)
 
 
-def encounters_by_type(spark, raw_dir):
+def encounters_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.encounters_by_type(encounters(spark, raw_dir))
 
 
-def top_causes(spark, raw_dir, k: int = 10):
+def top_causes(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return E.top_causes(encounters(spark, raw_dir), k)
 
 
-def coverage_vs_oop_by_type(spark, raw_dir):
+def coverage_vs_oop_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.coverage_vs_oop_by_type(encounters(spark, raw_dir))
 
 
-def top_practitioners(spark, raw_dir, k: int = 10):
+def top_practitioners(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return E.top_practitioners(encounters(spark, raw_dir), k)
 
 
-def fee_divergence_by_type(spark, raw_dir):
+def fee_divergence_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.fee_divergence_by_type(encounters(spark, raw_dir))
 
 
-def most_expensive_causes(spark, raw_dir, k: int = 10):
+def most_expensive_causes(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return E.most_expensive_causes(encounters(spark, raw_dir), k)
 
 
-def high_cost_anomaly_index(spark, raw_dir, z: float = 2.0):
+def high_cost_anomaly_index(spark: SparkSession, raw_dir: str, z: float = 2.0) -> DataFrame:
     return E.high_cost_anomaly_index(encounters(spark, raw_dir), z)
 
 
-def duration_distribution_by_type(spark, raw_dir, as_of=AS_OF):
+def duration_distribution_by_type(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return E.duration_distribution_by_type(encounters(spark, raw_dir, as_of))
 
 
-def readmission_timeline(spark, raw_dir, months: int = 12):
+def readmission_timeline(spark: SparkSession, raw_dir: str, months: int = 12) -> DataFrame:
     return E.readmission_timeline(encounters(spark, raw_dir), months)
 
 
-def uncovered_cost_trajectory(spark, raw_dir, months: int = 12):
+def uncovered_cost_trajectory(spark: SparkSession, raw_dir: str, months: int = 12) -> DataFrame:
     return E.uncovered_cost_trajectory(encounters(spark, raw_dir), months)
 
 
-def monthly_visit_report(spark, raw_dir):
+def monthly_visit_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.monthly_visit_report(encounters(spark, raw_dir))
 
 
-def approx_monthly_patients(spark, raw_dir):
+def approx_monthly_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.approx_monthly_patients(encounters(spark, raw_dir))
 
 
@@ -426,23 +426,23 @@ def approx_monthly_patients(spark, raw_dir):
 # allergies
 
 
-def allergy_kpis(spark, raw_dir):
+def allergy_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.allergy_kpis(allergies(spark, raw_dir))
 
 
-def allergy_risk_stratification(spark, raw_dir):
+def allergy_risk_stratification(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.allergy_risk_stratification(allergies(spark, raw_dir))
 
 
-def top_causative_agents(spark, raw_dir, k: int = 10):
+def top_causative_agents(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return A.top_causative_agents(allergies(spark, raw_dir), k)
 
 
-def severity_distribution(spark, raw_dir):
+def severity_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.severity_distribution(allergies(spark, raw_dir))
 
 
-def allergen_class_breakdown(spark, raw_dir):
+def allergen_class_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.allergen_class_breakdown(allergies(spark, raw_dir))
 
 
@@ -450,39 +450,39 @@ def allergen_class_breakdown(spark, raw_dir):
 # reports and dashboards
 
 
-def executive_overview(spark, raw_dir, as_of=AS_OF):
+def executive_overview(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return R.executive_overview(
         patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir, as_of), as_of
     )
 
 
-def kpi_history(spark, raw_dir, as_of=AS_OF, method: str = "measured"):
+def kpi_history(spark: SparkSession, raw_dir: str, as_of=AS_OF, method: str = "measured") -> DataFrame:
     return R.kpi_history(
         patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir, as_of), as_of, method
     )
 
 
-def kpi_change(spark, raw_dir, as_of=AS_OF, period: str = "prev_month"):
+def kpi_change(spark: SparkSession, raw_dir: str, as_of=AS_OF, period: str = "prev_month") -> DataFrame:
     return R.kpi_change(kpi_history(spark, raw_dir, as_of), period)
 
 
-def dashboard_ranked_cuts(spark, raw_dir):
+def dashboard_ranked_cuts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.dashboard_ranked_cuts(patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir))
 
 
-def patient_dashboard(spark, raw_dir, as_of=AS_OF):
+def patient_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return R.patient_dashboard(patients(spark, raw_dir), as_of)
 
 
-def conditions_dashboard(spark, raw_dir, as_of=AS_OF):
+def conditions_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return R.conditions_dashboard(conditions(spark, raw_dir), patients(spark, raw_dir), as_of)
 
 
-def encounters_dashboard(spark, raw_dir, as_of=AS_OF):
+def encounters_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
     return R.encounters_dashboard(encounters(spark, raw_dir, as_of), as_of)
 
 
-def allergies_dashboard(spark, raw_dir):
+def allergies_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.allergies_dashboard(allergies(spark, raw_dir))
 
 
@@ -490,16 +490,16 @@ def allergies_dashboard(spark, raw_dir):
 # streaming
 
 
-def stream_encounter_ingest(spark, raw_dir, as_of=AS_OF, store: str | None = None):
+def stream_encounter_ingest(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
     """Ingest the visit export as a stream (run to completion) into the cleaned visit table."""
     return S.ingest_encounters(spark, table_path(raw_dir, "encounters"), as_of, store)
 
 
-def stream_monthly_visits(spark, raw_dir, store: str | None = None):
+def stream_monthly_visits(spark: SparkSession, raw_dir: str, store: str | None = None) -> DataFrame:
     """Stream the visit export (run to completion) into running per-hospital monthly totals."""
     return S.monthly_visits(spark, table_path(raw_dir, "encounters"), store)
 
 
-def transition_nodes(spark, raw_dir, limit: int = 50):
+def transition_nodes(spark: SparkSession, raw_dir: str, limit: int = 50) -> DataFrame:
     """The concepts at either end of the displayed transition network."""
     return CO.transition_nodes(CO.transition_network(CO.disease_transitions(conditions(spark, raw_dir)), limit))
