@@ -449,17 +449,22 @@ def transition_rank(
 ) -> DataFrame:
     """Stationary visit share of a damped random walk along transitions.
 
-    Power iteration over the edge list, all as DataFrame operations.  Each
-    step spreads every node's rank over its outgoing edges in proportion to
-    ``n``, spreads the rank of nodes without outgoing edges evenly, and adds
-    the teleport share ``(1 - damping) / N``.  Every node also links to
-    itself with weight 0, which carries its previous rank and flags through
-    the step, so a step reads the rank table once.  The static link table
-    (at most one row per edge and node) is broadcast only when its counted
-    size is below ``RANK_BROADCAST_LINKS`` and joined by shuffle otherwise.
-    Lineage is cut with a reliable checkpoint (the cluster's
-    ``spark.checkpoint.dir``) every ``check_every`` steps, where the L1
-    change is measured; iteration stops below ``tol``.
+    Power iteration over a static link table, all as DataFrame operations:
+
+    * each transition ``u -> v`` links with weight ``n(u, v) / out(u)``;
+    * a node without outgoing transitions links to every node with weight
+      ``1 / N`` (the walk restarts anywhere); these links come from
+      expanding the node list, which is bounded by the concept vocabulary;
+    * every node links to itself with weight 0, which carries its previous
+      rank through the step.
+
+    One step is then a join of the rank table with the links and a sum by
+    target, plus the teleport share ``(1 - damping) / N``: one shuffle per
+    step.  The link table has at most ``N * N`` rows; it is broadcast only
+    when its counted size is below ``RANK_BROADCAST_LINKS`` and joined by
+    shuffle otherwise.  Lineage is cut with a reliable checkpoint (the
+    cluster's ``spark.checkpoint.dir``) every ``check_every`` steps, where
+    the L1 change is measured; iteration stops below ``tol``.
     """
     e = edges.select("src", "dst", F.col("n").cast("double").alias("n"))
     out_w = e.groupBy("src").agg(F.sum("n").alias("out"))
@@ -468,35 +473,36 @@ def transition_rank(
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy()).cast("double"))
+        .checkpoint()
     )
     weights = e.join(out_w, "src").select(
         "src", "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(False).alias("self")
     )
+    every_node = nodes.agg(F.collect_list("node")).scalar()
+    restarts = nodes.filter(~F.col("has_out")).select(
+        F.col("node").alias("src"),
+        F.explode(every_node).alias("dst"),
+        (F.lit(1.0) / F.col("size")).alias("w"),
+        F.lit(False).alias("self"),
+    )
     selves = nodes.select(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("self")
     )
-    links = weights.unionByName(selves).checkpoint()
+    links = weights.unionByName(restarts).unionByName(selves).checkpoint()
     if links.count() <= RANK_BROADCAST_LINKS:
         links = F.broadcast(links)
-    rank = nodes.select("node", "has_out", "size", (F.lit(1.0) / F.col("size")).alias("rank")).checkpoint()
-    everyone = Window.partitionBy()
+    rank = nodes.select("node", "size", (F.lit(1.0) / F.col("size")).alias("rank")).checkpoint()
     for step in range(1, max_iter + 1):
         moved = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("inflow"),
             F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
-            F.max(F.when(F.col("self"), F.col("has_out"))).alias("has_out"),
             F.max("size").alias("size"),
         )
-        dangling = F.sum(F.when(~F.col("has_out"), F.col("old")).otherwise(0.0)).over(everyone)
         nxt = moved.select(
             F.col("dst").alias("node"),
-            "has_out",
             "size",
             "old",
-            (
-                F.lit(1.0 - damping) / F.col("size")
-                + F.lit(damping) * (F.col("inflow") + dangling / F.col("size"))
-            ).alias("rank"),
+            (F.lit(1.0 - damping) / F.col("size") + F.lit(damping) * F.col("inflow")).alias("rank"),
         )
         if step % check_every == 0 or step == max_iter:
             nxt = nxt.checkpoint()
