@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from caregrid.plans import jobs
 
 _HELPERS = {"raw", "patients", "conditions", "encounters", "allergies", "medications", "procedures",
-            "load_table"}
+            "load_table", "cleaned"}
 
 
 def job_names() -> list[str]:

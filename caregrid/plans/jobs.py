@@ -448,42 +448,57 @@ def allergen_class_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------
 # reports and dashboards
+#
+# With ``store`` the cleaned tables are read from the store's newest committed
+# versions (written by the load or refresh jobs) instead of being cleaned again
+# from the raw exports; stored visits were closed at the as-of date of their load.
 
 
-def executive_overview(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
-    return R.executive_overview(
-        patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir, as_of), as_of
-    )
+def cleaned(spark: SparkSession, raw_dir: str, table: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """One cleaned table: from the store when given, else cleaned from the raw export."""
+    if store:
+        return read_table(spark, store, table)
+    return CLEANERS[table](spark, raw_dir, as_of)
 
 
-def kpi_history(spark: SparkSession, raw_dir: str, as_of=AS_OF, method: str = "measured") -> DataFrame:
-    return R.kpi_history(
-        patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir, as_of), as_of, method
-    )
+def executive_overview(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    p, c, e = (cleaned(spark, raw_dir, t, as_of, store) for t in ("patients", "conditions", "encounters"))
+    return R.executive_overview(p, c, e, as_of)
 
 
-def kpi_change(spark: SparkSession, raw_dir: str, as_of=AS_OF, period: str = "prev_month") -> DataFrame:
-    return R.kpi_change(kpi_history(spark, raw_dir, as_of), period)
+def kpi_history(
+    spark: SparkSession, raw_dir: str, as_of=AS_OF, method: str = "measured", store: str | None = None
+) -> DataFrame:
+    p, c, e = (cleaned(spark, raw_dir, t, as_of, store) for t in ("patients", "conditions", "encounters"))
+    return R.kpi_history(p, c, e, as_of, method)
 
 
-def dashboard_ranked_cuts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.dashboard_ranked_cuts(patients(spark, raw_dir), conditions(spark, raw_dir), encounters(spark, raw_dir))
+def kpi_change(
+    spark: SparkSession, raw_dir: str, as_of=AS_OF, period: str = "prev_month", store: str | None = None
+) -> DataFrame:
+    return R.kpi_change(kpi_history(spark, raw_dir, as_of, store=store), period)
 
 
-def patient_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
-    return R.patient_dashboard(patients(spark, raw_dir), as_of)
+def dashboard_ranked_cuts(spark: SparkSession, raw_dir: str, store: str | None = None) -> DataFrame:
+    p, c, e = (cleaned(spark, raw_dir, t, AS_OF, store) for t in ("patients", "conditions", "encounters"))
+    return R.dashboard_ranked_cuts(p, c, e)
 
 
-def conditions_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
-    return R.conditions_dashboard(conditions(spark, raw_dir), patients(spark, raw_dir), as_of)
+def patient_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    return R.patient_dashboard(cleaned(spark, raw_dir, "patients", as_of, store), as_of)
 
 
-def encounters_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
-    return R.encounters_dashboard(encounters(spark, raw_dir, as_of), as_of)
+def conditions_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    c = cleaned(spark, raw_dir, "conditions", as_of, store)
+    return R.conditions_dashboard(c, cleaned(spark, raw_dir, "patients", as_of, store), as_of)
 
 
-def allergies_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.allergies_dashboard(allergies(spark, raw_dir))
+def encounters_dashboard(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    return R.encounters_dashboard(cleaned(spark, raw_dir, "encounters", as_of, store), as_of)
+
+
+def allergies_dashboard(spark: SparkSession, raw_dir: str, store: str | None = None) -> DataFrame:
+    return R.allergies_dashboard(cleaned(spark, raw_dir, "allergies", AS_OF, store))
 
 
 # --------------------------------------------------------------------------

@@ -112,3 +112,13 @@ def test_empty_tables_do_not_fail(spark, scratch_dir):
     for name in ("patient_headline_kpis", "condition_kpis", "allergy_kpis", "recent_visit_finance",
                  "income_inequality_index", "mortality_by_income", "survival_curve", "kpi_history"):
         getattr(jobs, name)(spark, raw_dir).collect()
+
+
+def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch_dir):
+    raw_dir = os.path.join(data_root, "odd")
+    store = _fresh(scratch_dir)
+    jobs.refresh_cleaned_tables(spark, raw_dir, store=store).collect()
+    for name in ("allergies_dashboard", "executive_overview", "dashboard_ranked_cuts"):
+        from_raw = sorted(map(tuple, getattr(jobs, name)(spark, raw_dir).collect()), key=repr)
+        from_store = sorted(map(tuple, getattr(jobs, name)(spark, raw_dir, store=store).collect()), key=repr)
+        assert from_store == from_raw, name
