@@ -113,9 +113,9 @@ def refresh_cleaned_tables(spark: SparkSession, raw_dir: str, as_of=AS_OF, store
 
     Each table is written whole as a new version and only then becomes the
     current one, so a stop part way leaves every table at its previous
-    complete version and a rerun produces the same tables.  Cached plans
-    over older versions are invalidated as each table is replaced.  Returns
-    the row count of each newly written table.
+    complete version and a rerun produces the same tables.  Copies of older
+    versions cached through the store are dropped as each table is
+    replaced.  Returns the row count of each newly written table.
     """
     root = _store(spark, store)
     counts = []

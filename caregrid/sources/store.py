@@ -8,7 +8,9 @@ written table, and a job that stops part way leaves nothing a reader
 picks up: rerunning it simply writes and logs a new complete version.
 
 Old versions are left in place; pruning them is a retention decision for
-whoever owns the storage folder.
+whoever owns the storage folder.  Copies cached through ``read_table(...,
+cache=True)`` are unpersisted when a newer version of their table is
+written.
 """
 
 from __future__ import annotations
@@ -58,8 +60,7 @@ def write_table(
         [(table, version, _dt.datetime.now(_dt.timezone.utc))], _LOG_SCHEMA
     )
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{_LOG}")
-    # Cached plans over an older version of this table are stale now.
-    spark.catalog.refreshByPath(f"{root.rstrip('/')}/{table}")
+    _drop_cached(root, table)
     return path
 
 
@@ -79,12 +80,31 @@ def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     return None if row is None else row["version"]
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read the newest committed version of ``table``."""
+#: Frames cached through ``read_table(..., cache=True)``, by (store root, table).
+_CACHED: dict[tuple[str, str], list[DataFrame]] = {}
+
+
+def _drop_cached(root: str, table: str) -> None:
+    """Unpersist the cached copies of older versions of ``table``."""
+    for df in _CACHED.pop((root.rstrip("/"), table), []):
+        df.unpersist()
+
+
+def read_table(spark: SparkSession, root: str, table: str, cache: bool = False) -> DataFrame:
+    """Read the newest committed version of ``table``.
+
+    With ``cache=True`` the rows are kept in memory (spilling to disk) for
+    reuse, until a newer version of the table is written through this
+    store, which drops the cached copy.
+    """
     version = current_version(spark, root, table)
     if version is None:
         raise FileNotFoundError(f"no committed version of {table!r} below {root}")
-    return spark.read.parquet(version_path(root, table, version))
+    df = spark.read.parquet(version_path(root, table, version))
+    if cache:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        _CACHED.setdefault((root.rstrip("/"), table), []).append(df)
+    return df
 
 
 def materialize(df: DataFrame, root: str | None = None, table: str | None = None) -> DataFrame:

@@ -122,3 +122,13 @@ def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch
         from_raw = sorted(map(tuple, getattr(jobs, name)(spark, raw_dir).collect()), key=repr)
         from_store = sorted(map(tuple, getattr(jobs, name)(spark, raw_dir, store=store).collect()), key=repr)
         assert from_store == from_raw, name
+
+
+def test_refresh_drops_cached_copies_of_old_tables(spark, data_root, scratch_dir):
+    raw_dir = os.path.join(data_root, "odd")
+    store = _fresh(scratch_dir)
+    jobs.load_allergies(spark, raw_dir, store=store)
+    cached = read_table(spark, store, "allergies", cache=True)
+    assert cached.count() > 0 and cached.is_cached
+    jobs.refresh_cleaned_tables(spark, raw_dir, store=store).collect()
+    assert not cached.is_cached
