@@ -84,3 +84,18 @@ def test_dashboard_sections_hold_their_measures(tables):
     pat = R.patient_dashboard(p).collect()
     assert {r["tier"] for r in pat} == {"kpis", "metrics", "advanced_metrics", "metric_trends"}
     assert sum(1 for r in pat if r["metric"] == "survival_curve") == 34
+
+
+def test_dashboard_written_as_a_section_tree(spark, tables, scratch_dir):
+    import tempfile
+
+    from caregrid.sources.sinks import write_dashboard
+
+    _, _, e = tables
+    doc = R.encounters_dashboard(e)
+    out = write_dashboard(doc, os.path.join(tempfile.mkdtemp(prefix="run-", dir=scratch_dir), "doc"))
+    assert os.path.isdir(os.path.join(out, "dashboard=encounters", "tier=metrics", "metric=top_causes"))
+    back = spark.read.json(out)
+    assert back.count() == doc.count()
+    causes = back.filter("metric = 'top_causes'").collect()
+    assert sorted(json.loads(r["record"])["rank"] for r in causes) == list(range(1, len(causes) + 1))
