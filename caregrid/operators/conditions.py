@@ -301,29 +301,33 @@ def concept_pair_grid(c: DataFrame) -> DataFrame:
     )
 
 
-def disease_transitions(c: DataFrame, max_days: int = 365) -> DataFrame:
+def disease_transitions(c: DataFrame, max_days: int = 365, slices: int = 4) -> DataFrame:
     """Directed concept transitions within ``max_days`` in the same patient.
 
     Over distinct (patient, concept, onset), counts every pair of different
     concepts whose second onset is 1 to ``max_days`` days after the first.
-    This is a range join: each entry is keyed by (patient, window of
-    ``max_days`` days) and matched only against its own window and the
-    next one, so a long history never pairs every episode with every other.
+    This is a range join: each entry is keyed by (patient, bucket of
+    ``ceil(max_days / slices)`` days) and matched only against the buckets
+    that can hold onsets up to ``max_days`` later, so a long history never
+    pairs every episode with every other, and few of the candidate pairs
+    fall outside the range (about one in ``slices + 1``).
     The qualifying pairs exist only inside the join's tasks: they are
     counted per (src, dst) map-side before any shuffle, so the network
     carries at most one partial count per concept pair and task.
     """
+    width = -(-max_days // slices)
+    reach = -(-max_days // width)
     e = (
         c.filter(F.col("patient_id").isNotNull() & F.col("onset_date").isNotNull())
         .select("patient_id", "concept", "onset_date")
         .distinct()
         .withColumn("day", F.datediff("onset_date", F.lit("1970-01-01").cast("date")))
-        .withColumn("win", F.floor(F.col("day") / max_days).cast("long"))
+        .withColumn("win", F.floor(F.col("day") / width).cast("long"))
     )
     first = e.select("patient_id", "win", F.col("concept").alias("src"), F.col("day").alias("d1"))
     second = e.select(
         "patient_id",
-        F.explode(F.array(F.col("win"), F.col("win") - 1)).alias("win"),
+        F.explode(F.array(*[F.col("win") - j for j in range(reach + 1)])).alias("win"),
         F.col("concept").alias("dst"),
         F.col("day").alias("d2"),
     )
