@@ -133,7 +133,11 @@ def _gini_simpson(n_col: str, counts_col: str) -> F.Column:
 
 
 def cultural_diversity_score(p: DataFrame) -> DataFrame:
-    """Gini-Simpson diversity of race (exact values, NULL a group), 0-100."""
+    """Gini-Simpson diversity of race (exact values, NULL a group), 0-100.
+
+    Rows are first counted per race; the final step folds one array of
+    those counts, one entry per race value, not per patient.
+    """
     groups = p.groupBy("race").agg(F.count(F.lit(1)).alias("k"))
     one = groups.agg(F.sum("k").alias("n"), F.collect_list("k").alias("ks"))
     return one.select(_gini_simpson("n", "ks").alias("cultural_diversity_score"))
@@ -446,7 +450,11 @@ def economic_dependence_trend(p: DataFrame, as_of=None, years: int = 10) -> Data
 
 
 def cultural_diversity_trend(p: DataFrame, as_of=None, years: int = 10) -> DataFrame:
-    """Gini-Simpson race diversity of each year's surviving cohort."""
+    """Gini-Simpson race diversity of each year's surviving cohort.
+
+    Counts per (year, race) are folded per year; each year's array holds
+    one entry per race value.
+    """
     rows = p.filter(F.col("birth_date").isNotNull()).select(
         "race", F.explode(_cohort_years(as_of, years, False)).alias("year")
     )
