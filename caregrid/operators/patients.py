@@ -94,12 +94,12 @@ def median_family_income(
     at most ``m / accuracy``; ``exact=True`` takes the value at position
     ``ceil(m / 2)``, which needs all values of the group in one task.
     """
-    inc = _living_income()
+    rows = p.withColumn("_living_income", _living_income())
     if exact:
-        med = F.percentile_disc(F.lit(0.5), inc)
+        med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _living_income)")
     else:
-        med = F.percentile_approx(inc, 0.5, accuracy)
-    return p.groupBy(*by).agg(med.cast("long").alias("median_family_income"))
+        med = F.percentile_approx("_living_income", 0.5, accuracy)
+    return rows.groupBy(*by).agg(med.cast("long").alias("median_family_income"))
 
 
 def avg_patient_age(p: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:

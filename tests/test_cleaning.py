@@ -82,3 +82,16 @@ def test_local_time_labels(spark):
     assert enc["start_local"] == "2020-01-02T04:30:00Z" and enc["end_local"] is None
     med = T.medication_local_times(raw_frame(spark, "medications", rows)).first()
     assert med["start_local"] == "2020-01-02T04:30:00" and med["end_local"] is None
+
+
+def test_last_paren_parse_keeps_inner_brackets_in_the_concept(spark):
+    rows = [
+        {"description": "Infection (viral) of ear (disorder)", "code": 1},
+        {"description": "Acute joint lesion (finding)", "code": 2},
+        {"description": "No tag here", "code": 3},
+    ]
+    out = T.clean_conditions(raw_frame(spark, "conditions", rows), parse="last_paren").orderBy("code").collect()
+    assert [(r["concept"], r["tag"]) for r in out] == [
+        ("Infection (viral) of ear", "disorder"), ("Acute joint lesion", "finding"), ("", "")]
+    default = T.clean_conditions(raw_frame(spark, "conditions", rows[:1])).first()
+    assert (default["concept"], default["tag"]) == ("Infection", "viral) of ear (disorder")

@@ -277,3 +277,9 @@ def test_recurrence_gap_across_years_brute_force(spark):
         if gaps:
             want[concept] = int(sum(gaps) / len(gaps))
     assert got == want
+
+
+def test_exact_median_is_the_middle_value(spark, data_root):
+    p = jobs.patients(spark, os.path.join(data_root, "odd"))
+    vals = sorted(r[0] for r in p.filter("death_date IS NULL AND income IS NOT NULL").select("income").collect())
+    assert P.median_family_income(p, exact=True).first()[0] == vals[math.ceil(len(vals) / 2) - 1]
