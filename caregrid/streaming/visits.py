@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from caregrid.config import DEFAULT_AS_OF, ensure_utc, warehouse_dir
@@ -76,13 +77,14 @@ def ingest_encounters(
     store: str | None = None,
     once: bool = True,
     files_per_batch: int = 1,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append newly exported visits to the cleaned visit table, once per ``encounter_id``.
 
     ``source`` is the raw visit export (a file or a folder of files).  With
     ``once=True`` the job processes everything available and stops (the
     way a scheduled run uses it); otherwise it keeps running and the
-    handle is the caller's to stop.  Returns the cleaned table.
+    handle is the caller's to stop.  Returns the cleaned table, or the
+    running query when ``once`` is false.
     """
     ensure_utc(spark)
     base = _stream_dir(spark, store, "encounter_ingest", source)
@@ -130,10 +132,11 @@ def monthly_visits(
     store: str | None = None,
     once: bool = True,
     files_per_batch: int = 1,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Running visits, distinct patients and revenue per month and hospital.
 
-    Returns the running-total table.  Three tables below the job's folder
+    Returns the running-total table (the running query when ``once`` is
+    false).  Three tables below the job's folder
     carry the state, each partitioned by month and batch:
 
     * ``seen``: the (month, hospital, patient) keys, each stored by the
