@@ -132,3 +132,20 @@ def test_refresh_drops_cached_copies_of_old_tables(spark, data_root, scratch_dir
     assert cached.count() > 0 and cached.is_cached
     jobs.refresh_cleaned_tables(spark, raw_dir, store=store).collect()
     assert not cached.is_cached
+
+
+def test_continuous_ingest_can_be_stopped_and_resumed(spark, scratch_dir):
+    base = _fresh(scratch_dir)
+    source, store = os.path.join(base, "exports"), os.path.join(base, "store")
+    # Made-up visits for the test.
+    raw_frame(spark, "encounters", [_visit(1, "2024-05-01T08:00:00"), _visit(2, "2024-05-02T08:00:00")]) \
+        .coalesce(1).write.parquet(f"{source}/part0")
+    query = S.ingest_encounters(spark, f"{source}/*", store=store, once=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    raw_frame(spark, "encounters", [_visit(2, "2024-05-02T08:00:00"), _visit(3, "2024-06-01T08:00:00")]) \
+        .coalesce(1).write.parquet(f"{source}/part1")
+    table = S.ingest_encounters(spark, f"{source}/*", store=store)
+    assert sorted(r["encounter_id"] for r in table.collect()) == ["e1", "e2", "e3"]
