@@ -1 +1 @@
-"""Raw export readers and the versioned cleaned-table store."""
+"""Raw export readers, the versioned cleaned-table store, and sinks."""
