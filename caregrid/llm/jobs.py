@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caregrid.llm.common import new_folder, read, tokenizer_file
 from caregrid.llm.mixing import mix_sources
+from caregrid.llm.near_duplicates import near_duplicates
 from caregrid.llm.packing import pack_documents
 from caregrid.llm.sharding import assign_shards
 from caregrid.llm.token_counts import count_tokens
@@ -77,3 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxic_score").alias("score"),
         (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles."""
+    return near_duplicates(read(spark, folder, "documents"), words=2, percent=80)
