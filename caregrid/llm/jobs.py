@@ -13,6 +13,7 @@ from caregrid.llm.common import new_folder, read, tokenizer_file
 from caregrid.llm.mixing import mix_sources
 from caregrid.llm.near_duplicates import near_duplicates
 from caregrid.llm.packing import pack_documents
+from caregrid.llm.repeats import remove_repeats
 from caregrid.llm.sharding import assign_shards
 from caregrid.llm.token_counts import count_tokens
 from caregrid.llm.toxicity import fit, score_documents
@@ -83,3 +84,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without strings of 100 bytes that occur earlier."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).drop("text")
