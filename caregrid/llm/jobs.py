@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from caregrid.llm.common import new_folder, read, tokenizer_file
 from caregrid.llm.mixing import mix_sources
 from caregrid.llm.near_duplicates import near_duplicates
+from caregrid.llm.nearest import nearest
 from caregrid.llm.packing import pack_documents
 from caregrid.llm.repeats import remove_repeats
+from caregrid.llm.search import search
 from caregrid.llm.sharding import assign_shards
 from caregrid.llm.token_counts import count_tokens
 from caregrid.llm.toxicity import fit, score_documents
@@ -90,3 +92,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without strings of 100 bytes that occur earlier."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every twentieth document, among all documents."""
+    return search(read(spark, folder, "documents"), F.col("doc_id") % 20 == 0, k=10)

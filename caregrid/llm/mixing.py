@@ -55,8 +55,9 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``doc_id, source, size, source_size, target, copies, taken``: sizes
-    and targets are in words, ``taken`` is ``copies * size``.  A document gets at
+    Returns ``doc_id, mark, source, size, source_size, target, copies, taken``:
+    ``mark`` is a hash of id and text, sizes and targets are in words, and
+    ``taken`` is ``copies * size``.  A document gets at
     most ``ceil(most)`` copies.  A null text has size 0; null sources are one
     source of their own; repeated rows are documents of their own and equal rows
     can be exchanged; a source without words has target 0 and gives no copies.
@@ -87,7 +88,7 @@ def mix_sources(
     joined = (
         numbered.alias("d")
         .join(starts.alias("g"), _same("d", "g", group))
-        .select("doc_id", "d.source", "size", "source_size", "target", rate.alias("rate"), (F.col("start") + F.col("place")).alias("end"))
+        .select("doc_id", "mark", "d.source", "size", "source_size", "target", rate.alias("rate"), (F.col("start") + F.col("place")).alias("end"))
     )
     offsets = [
         F.pmod(F.xxhash64("source", F.lit(seed), F.lit(i)), F.lit(1 << 30)) / F.lit(1 << 30) for i in range(draws)
@@ -100,11 +101,22 @@ def mix_sources(
     return (
         joined.alias("d")
         .join(chosen.alias("c"), _same("d", "c", ["source"]))
-        .select("doc_id", "d.source", "size", "source_size", "target", _crossed(F.col("offset")).alias("copies"))
+        .select("doc_id", "mark", "d.source", "size", "source_size", "target", _crossed(F.col("offset")).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: every document as many times as :func:`mix_sources` takes it.
+
+    Rows that repeat an id and text count together and lend each other their columns.
+    """
+    copies = mix_sources(docs, **options).groupBy("mark").agg(F.sum("copies").alias("copies"))
+    marked = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("mark"))
+    taken = marked.join(copies.where("copies > 0"), "mark").dropDuplicates(["mark"])
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def _crossed(offset: Column) -> Column:
     """Whole numbers that a document's part of the summed expected copies crosses."""
     return F.floor(F.col("rate") * F.col("end") + offset) - F.floor(F.col("rate") * (F.col("end") - 1) + offset)
