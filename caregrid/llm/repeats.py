@@ -150,8 +150,8 @@ def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = firsts.tail(1).assign(sent=bool(others[-1] or sent[-1]))
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in the order of the ``depth`` bytes that follow them; equal ones by position."""
+def suffix_order(data: np.ndarray) -> np.ndarray:
+    """Positions in the order of the bytes that follow them."""
     n, mask = len(data), np.uint64((1 << 21) - 1)
     place = np.arange(n, dtype=np.uint64)
     key = eights(np.append(data, np.zeros(7, np.uint8)), ">u8") >> np.uint64(24)
@@ -160,7 +160,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         key.sort()
         order, key = (key & mask).astype(np.int64), key >> PLACE
         new = np.append(False, key[1:] != key[:-1])
-        if width >= depth or new.sum() == n - 1:
+        if new.sum() == n - 1:
             return order
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(new)
@@ -178,7 +178,7 @@ def match_lengths(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.n
     there the length falls by one at each next position.
     """
     most = 320  # more than a segment and a string
-    order = suffix_order(data, most)
+    order = suffix_order(data)
     transform = data[order - 1]
     run = np.flatnonzero(np.append(True, np.diff(transform) != 0))
     before = np.empty(len(data), np.int64)

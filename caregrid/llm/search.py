@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.llm.common import written
+from caregrid.llm.common import WORD, written
 
 K1, B = 1.2, 0.75
 #: Documents in a shard, and in a block of one.
@@ -26,9 +26,9 @@ FREQUENT = 1 / 32
 
 def terms_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, word hash and count of each distinct word of each text, and the texts' lengths."""
-    split = [(text or "").lower().split() for text in texts]
+    split = [(text or "").lower().encode().split() for text in texts]
     lengths = np.array([len(words) for words in split], np.int64)
-    codes, distinct = pd.factorize(np.array([w for words in split for w in words] or [""], dtype=object))
+    codes, distinct = pd.factorize(np.array([w for words in split for w in words] or [b""], dtype=object))
     codes = codes[: lengths.sum()]
     pairs, counts = np.unique(np.repeat(np.arange(len(split)), lengths) * len(distinct) + codes, return_counts=True)
     hashes = pd.util.hash_array(distinct, categorize=False).astype(np.int64)
@@ -102,7 +102,7 @@ def search(docs: DataFrame, asked, k: int = 10) -> DataFrame:
 
     Returns ``query_id, rank, doc_id, score``, best first and ties by smaller id.
     The query is the document's whole text, each distinct word once; words are
-    lower-cased and end at white space.  A document does not find itself, and
+    lower-cased and end at ASCII white space.  A document does not find itself, and
     only documents that share a word are found, so null and empty texts neither
     ask nor answer.  Rows with a null id take no part; of rows that repeat an id,
     the one with the smallest text counts.
@@ -111,8 +111,8 @@ def search(docs: DataFrame, asked, k: int = 10) -> DataFrame:
         F.min("text").alias("text")
     )
     docs = written(docs, "searched-documents")
-    words = F.size(F.split(F.trim("text"), r"\s+"))
-    count, total = docs.agg(F.count("*"), F.avg(F.when(F.length("text") > 0, words).otherwise(0))).first()
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    count, total = docs.agg(F.count("*"), F.avg(words)).first()
     if not count:
         return docs.selectExpr("doc_id AS query_id", "1 AS rank", "doc_id", "0D AS score")
     mean_length = float(total or 1.0)
