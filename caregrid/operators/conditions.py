@@ -46,7 +46,7 @@ def _days_to_cure() -> F.Column:
 
 def _groups(key: str) -> F.Column:
     """Number of groups of ``key`` with NULL as one group (as an aggregate)."""
-    return F.count_distinct(F.col(key)) + F.max(F.col(key).isNull().cast("int"))
+    return F.count_distinct(F.col(key)) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
 
 
 # --------------------------------------------------------------------------
@@ -440,80 +440,53 @@ def recurrence_gap(c: DataFrame) -> DataFrame:
     return agg.filter(F.col("n") > 0).select("concept", C.trunc_div("s", "n").cast("long").alias("avg_gap_days"))
 
 
-#: Largest link table (rows) that ``transition_rank`` broadcasts; above it, it shuffles.
-RANK_BROADCAST_LINKS = 2_000_000
-
-
 def transition_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 400,
-    check_every: int = 10,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10
 ) -> DataFrame:
     """Stationary visit share of a damped random walk along transitions.
 
-    Power iteration over a static link table, all as DataFrame operations:
-
-    * each transition ``u -> v`` links with weight ``n(u, v) / out(u)``;
-    * a node without outgoing transitions links to every node with weight
-      ``1 / N`` (the walk restarts anywhere); these links come from
-      expanding the node list, which is bounded by the concept vocabulary;
-    * every node links to itself with weight 0, which carries its previous
-      rank through the step.
-
-    One step is then a join of the rank table with the links and a sum by
-    target, plus the teleport share ``(1 - damping) / N``: one shuffle per
-    step.  The link table has at most ``N * N`` rows; it is broadcast only
-    when its counted size is below ``RANK_BROADCAST_LINKS`` and joined by
-    shuffle otherwise.  Lineage is cut with a reliable checkpoint (the
-    cluster's ``spark.checkpoint.dir``) every ``check_every`` steps, where
-    the L1 change is measured; iteration stops below ``tol``.
+    A transition ``u -> v`` is taken with weight ``n(u, v) / out(u)``; from a
+    concept without outgoing transitions the walk restarts anywhere.  Such
+    restarts only rescale the result, so the steps
+
+        y(v) = 1 / N + damping * sum over u -> v of y(u) * weight
+
+    run over the real transitions alone, and the fixed point is divided by its
+    sum.  Every step shrinks the change by ``damping`` at least, so the
+    iteration ends for any damping below 1: at a change that bounds the error
+    by ``tol``, measured every ``check_every`` steps, where a reliable
+    checkpoint cuts the lineage.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     e = edges.select("src", "dst", F.col("n").cast("double").alias("n"))
-    out_w = e.groupBy("src").agg(F.sum("n").alias("out"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = (
-        nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy()).cast("double"))
+    names = e.select(F.col("src").alias("concept")).union(e.select(F.col("dst").alias("concept"))).distinct()
+    names = names.withColumn("node", F.row_number().over(Window.orderBy("concept"))).checkpoint()
+    count = names.count()
+    if not count:
+        return names.select("concept", F.lit(0.0).alias("rank"))
+    out = e.groupBy("src").agg(F.sum("n").alias("out"))
+    start = F.lit(1.0 / count)
+    links = (
+        e.join(out, "src")
+        .join(names.select(F.col("concept").alias("src"), F.col("node").alias("u")), "src")
+        .join(names.select(F.col("concept").alias("dst"), F.col("node").alias("v")), "dst")
+        .select("u", "v", (F.col("n") / F.col("out") * damping).alias("w"))
+        # A link of weight 0 keeps concepts that no transition reaches.
+        .unionByName(names.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("w")))
         .checkpoint()
     )
-    weights = e.join(out_w, "src").select(
-        "src", "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(False).alias("self")
-    )
-    every_node = nodes.agg(F.collect_list("node")).scalar()
-    restarts = nodes.filter(~F.col("has_out")).select(
-        F.col("node").alias("src"),
-        F.explode(every_node).alias("dst"),
-        (F.lit(1.0) / F.col("size")).alias("w"),
-        F.lit(False).alias("self"),
-    )
-    selves = nodes.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("self")
-    )
-    links = weights.unionByName(restarts).unionByName(selves).checkpoint()
-    if links.count() <= RANK_BROADCAST_LINKS:
-        links = F.broadcast(links)
-    rank = nodes.select("node", "size", (F.lit(1.0) / F.col("size")).alias("rank")).checkpoint()
-    for step in range(1, max_iter + 1):
-        moved = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("inflow"),
-            F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
-            F.max("size").alias("size"),
-        )
-        nxt = moved.select(
-            F.col("dst").alias("node"),
-            "size",
-            "old",
-            (F.lit(1.0 - damping) / F.col("size") + F.lit(damping) * F.col("inflow")).alias("rank"),
-        )
-        if step % check_every == 0 or step == max_iter:
-            nxt = nxt.checkpoint()
-            delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            rank = nxt.drop("old")
-            if delta is None or delta < tol:
+    y, step = names.select("node", start.alias("y")), 0
+    while True:
+        before, step = y, step + 1
+        moved = before.join(links, before["node"] == links["u"]).groupBy(F.col("v").alias("node"))
+        y = moved.agg((start + F.sum(F.col("y") * F.col("w"))).alias("y"))
+        if step % check_every == 0:
+            y = y.checkpoint()
+            change = y.join(before.withColumnRenamed("y", "old"), "node").agg(F.sum(F.abs(F.col("y") - F.col("old"))))
+            if change.first()[0] < tol * (1 - damping):
                 break
-        else:
-            rank = nxt.drop("old")
-    return rank.select(F.col("node").alias("concept"), "rank")
+        elif step % check_every == check_every - 1:
+            y = y.checkpoint()
+    total = y.agg(F.sum("y")).first()[0]
+    return y.join(names, "node").select("concept", (F.col("y") / total).alias("rank"))

@@ -218,13 +218,15 @@ def survival_curve(p: DataFrame, as_of=None) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("k"))
     )
     age, dead, k = F.col("age"), F.col("dead"), F.col("k")
+
+    def total(rows: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(rows, k)), F.lit(0))
+
     cells = []
     for g in ("M", "F"):
         is_g = F.col("gender") == g
-        at_risk = F.array(*[F.sum(F.when(is_g & (age >= b), k).otherwise(0)) for b in SURVIVAL_BINS])
-        deaths = F.array(
-            *[F.sum(F.when(is_g & dead & (age > b - 5) & (age <= b), k).otherwise(0)) for b in SURVIVAL_BINS]
-        )
+        at_risk = F.array(*[total(is_g & (age >= b)) for b in SURVIVAL_BINS])
+        deaths = F.array(*[total(is_g & dead & (age > b - 5) & (age <= b)) for b in SURVIVAL_BINS])
         cells += [at_risk.cast("array<bigint>").alias(f"r_{g}"), deaths.cast("array<bigint>").alias(f"d_{g}")]
     one = hist.agg(*cells)
     per_gender = one.select(

@@ -119,10 +119,15 @@ def _months_before(day: _dt.date, months: int) -> _dt.date:
 
 
 def history_dates(as_of=None) -> dict[str, _dt.date]:
-    """The as-of date and the three earlier dates the history compares with."""
+    """The date of each snapshot.
+
+    ``value`` holds all rows at the as-of date; ``comparable`` and the three
+    earlier ones hold what was known by the end of their day.
+    """
     d = C.to_date(as_of)
     return {
         "value": d,
+        "comparable": d,
         "prev_week": d - _dt.timedelta(days=7),
         "prev_month": _months_before(d, 1),
         "prev_year": _months_before(d, 12),
@@ -166,11 +171,17 @@ def conditions_history(c: DataFrame, dates: dict[str, _dt.date]) -> DataFrame:
 
 
 def encounters_history(e: DataFrame, dates: dict[str, _dt.date]) -> DataFrame:
-    """Visits per snapshot: later visits absent, a visit running past the day ends at its midnight."""
+    """Visits per snapshot: later visits absent, a visit that ends on a later day is still open.
+
+    As in the cleaned table, an open visit is counted up to the start of the
+    snapshot's day, or 0 hours if it began on that day.
+    """
     s = _snapshots(e, dates, F.to_date("start_ts"))
-    midnight = F.to_timestamp(F.col("day"))
-    cut = F.col("_past") & (F.col("end_ts").isNull() | (F.col("end_ts") > midnight))
-    return s.withColumn("end_ts", F.when(cut, midnight).otherwise(F.col("end_ts"))).drop("_past")
+    midnight = F.greatest(F.to_timestamp(F.col("day")), F.col("start_ts"))
+    still_open = F.col("end_ts").isNull() | (F.to_date("end_ts") > F.col("day"))
+    return s.withColumn(
+        "end_ts", F.when(F.col("_past") & still_open, midnight).otherwise(F.col("end_ts"))
+    ).drop("_past")
 
 
 def kpi_history(
@@ -178,6 +189,9 @@ def kpi_history(
 ) -> DataFrame:
     """Each headline indicator now and one week, one month and one year before.
 
+    ``value`` is the indicator over all rows; ``comparable`` leaves out what is
+    dated after the as-of date, as the earlier values leave out what came later.
+
     ``method="measured"`` recomputes every indicator on the tables as they
     stood at each earlier date.  Rows are labelled with the snapshots they
     belong to and every indicator family is aggregated once, grouped by
@@ -193,7 +207,7 @@ def kpi_history(
             F.coalesce(C.round_half_up(F.col("value") * f, 2), F.lit(0.0)).alias(period)
             for period, f in PLACEHOLDER_FACTORS.items()
         ]
-        return now.select("kpi", "value", *cols, F.lit("placeholder").alias("method"))
+        return now.select("kpi", "value", F.col("value").alias("comparable"), *cols, F.lit("placeholder").alias("method"))
     if method != "measured":
         raise ValueError(f"unknown method {method!r}")
     by, day = ["period"], F.col("day")
@@ -205,7 +219,7 @@ def kpi_history(
         ]
     )
     wide = long.groupBy("kpi").pivot("period", list(dates)).agg(F.first("value"))
-    return wide.select("kpi", "value", *PERIODS, F.lit("measured").alias("method"))
+    return wide.select("kpi", "value", "comparable", *PERIODS, F.lit("measured").alias("method"))
 
 
 def kpi_snapshot(p: DataFrame, c: DataFrame, e: DataFrame, as_of=None) -> DataFrame:
@@ -216,13 +230,14 @@ def kpi_snapshot(p: DataFrame, c: DataFrame, e: DataFrame, as_of=None) -> DataFr
 def kpi_change(history: DataFrame, period: str = "prev_month") -> DataFrame:
     """Change of each indicator against ``period``, with a better/worse/flat verdict.
 
-    ``pct`` is 0 when the earlier value is 0 or missing.  Higher is better
+    Compares with ``comparable``, so rows dated after the as-of date, such as
+    scheduled visits, are no growth.  ``pct`` is 0 when the earlier value is 0 or missing.  Higher is better
     except for time to cure and out-of-pocket cost.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}")
     prev = F.col(period)
-    diff = F.col("value") - prev
+    diff = F.col("comparable") - prev
     pct = F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise(diff / prev * 100.0)
     lower_better = F.col("kpi").isin(sorted(LOWER_IS_BETTER))
     verdict = (

@@ -19,6 +19,7 @@ import datetime as _dt
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,12 +65,19 @@ def write_table(
     return path
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     """The newest committed version of ``table``, or None."""
     try:
         log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{_LOG}")
-    except Exception:  # the log does not exist yet
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     row = (
         log.filter(F.col("table_name") == table)
         .orderBy(F.col("committed_at").desc(), F.col("version").desc())

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from caregrid.config import DEFAULT_AS_OF, ensure_utc, warehouse_dir
 from caregrid.functions import columns as C
 from caregrid.operators.cleaning import clean_encounters
 from caregrid.sources.raw import bind_columns
+from caregrid.sources.store import is_missing
 
 INGEST_MONTH = "start_month"
 
@@ -66,8 +68,10 @@ def _has_table(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:  # nothing written yet
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def ingest_encounters(

@@ -112,6 +112,10 @@ def test_empty_tables_do_not_fail(spark, scratch_dir):
     for name in ("patient_headline_kpis", "condition_kpis", "allergy_kpis", "recent_visit_finance",
                  "income_inequality_index", "mortality_by_income", "survival_curve", "kpi_history"):
         getattr(jobs, name)(spark, raw_dir).collect()
+    curve = jobs.survival_curve(spark, raw_dir).collect()
+    assert len(curve) == 34 and {(r["at_risk"], r["deaths"], r["survival"]) for r in curve} == {(0, 0, 1.0)}
+    assert {(r["male_pct"], r["female_pct"]) for r in jobs.survival_by_gender(spark, raw_dir).collect()} == {(100.0, 100.0)}
+    assert jobs.condition_kpis(spark, raw_dir).first()["unique_conditions"] == 0
 
 
 def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch_dir):

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from caregrid.operators import conditions as CO
 from caregrid.operators import patients as P
@@ -118,10 +119,14 @@ def test_bucketed_transitions_equal_plain_self_join(spark, data_root):
             assert got == {(r[0], r[1]): r[2] for r in naive}
 
 
-def test_transition_rank_fixed_point(spark, data_root):
-    c = jobs.conditions(spark, os.path.join(data_root, "sf0.001"))
-    edges = CO.disease_transitions(c)
-    got = {r["concept"]: r["rank"] for r in CO.transition_rank(edges).collect()}
+@pytest.mark.parametrize("damping, tol", [(0.85, 1e-10), (0.99, 1e-5)])
+def test_transition_rank_fixed_point(spark, data_root, damping, tol):
+    if damping == 0.85:
+        edges = CO.disease_transitions(jobs.conditions(spark, os.path.join(data_root, "sf0.001")))
+    else:  # a small graph with a cycle, a dead end and a concept that nothing leads to
+        links = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("c", "end", 2), ("d", "a", 1)]
+        edges = spark.createDataFrame(links, "src string, dst string, n long")
+    got = {r["concept"]: r["rank"] for r in CO.transition_rank(edges, damping, tol).collect()}
     e = edges.select("src", "dst", "n").toPandas()
     nodes = sorted(set(e.src) | set(e.dst))
     idx = {n: i for i, n in enumerate(nodes)}
@@ -132,9 +137,9 @@ def test_transition_rank_fixed_point(spark, data_root):
     out = w.sum(axis=1)
     dangling = out == 0
     w[~dangling] /= out[~dangling, None]
-    # Solve r = 0.15/N + 0.85 (W^T r + sum(r[dangling]) / N) with sum(r) = 1 directly.
-    a = np.eye(size) - 0.85 * (w.T + np.outer(np.ones(size), dangling.astype(float)) / size)
-    r = np.linalg.solve(a, np.full(size, 0.15 / size))
+    # Solve r = (1 - damping)/N + damping (W^T r + sum(r[dangling]) / N) with sum(r) = 1 directly.
+    a = np.eye(size) - damping * (w.T + np.outer(np.ones(size), dangling.astype(float)) / size)
+    r = np.linalg.solve(a, np.full(size, (1 - damping) / size))
     assert set(got) == set(nodes)
     for n in nodes:
         assert got[n] == pytest.approx(r[idx[n]], rel=1e-4)
@@ -159,8 +164,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
 
 
 def test_kpi_history_equals_recomputing_each_date(spark, data_root):
-    from pyspark.sql import functions as F
-
     from caregrid.operators import reports as R
 
     raw_dir = os.path.join(data_root, "sf0.01")
@@ -176,15 +179,34 @@ def test_kpi_history_equals_recomputing_each_date(spark, data_root):
                 "death_date", F.when(F.col("death_date") <= d, F.col("death_date")))
             cc = c.filter(F.col("onset_date").isNull() | (F.col("onset_date") <= d)).withColumn(
                 "resolved_date", F.when(F.col("resolved_date") <= d, F.col("resolved_date")))
-            midnight = F.to_timestamp(d)
+            open_end = F.greatest(F.to_timestamp(d), F.col("start_ts"))
             ee = e.filter(F.to_date("start_ts") <= d).withColumn(
-                "end_ts", F.when(F.col("end_ts") > midnight, midnight).otherwise(F.col("end_ts")))
+                "end_ts", F.when(F.to_date("end_ts") > d, open_end).otherwise(F.col("end_ts")))
         want = {r["kpi"]: r["value"] for r in R.kpi_snapshot(pp, cc, ee, day).collect()}
         for kpi, v in want.items():
             got = hist[kpi][period]
             assert (got is None and v is None) or got == pytest.approx(v, rel=1e-9), (period, kpi)
 
 
+def test_change_ignores_scheduled_visits(spark):
+    from caregrid.operators import reports as R
+
+    # Made-up visits: one hour each, on the as-of day, a month before, and scheduled later.
+    days = ["2026-06-30"] * 3 + ["2026-05-30"] * 3 + ["2026-09-01"] * 5
+    rows = [(f"e{i}", f"{d} 10:00:00", f"{d} 11:00:00") for i, d in enumerate(days)]
+    visits = spark.createDataFrame(rows, "id string, start_ts string, end_ts string").selectExpr(
+        "id", "CAST(start_ts AS timestamp) AS start_ts", "CAST(end_ts AS timestamp) AS end_ts")
+    seen = R.encounters_history(visits, R.history_dates("2026-06-30"))
+    hours = "CAST(sum(unix_timestamp(end_ts) - unix_timestamp(start_ts)) / 3600 AS int) AS hours"
+    got = {r["period"]: (r["n"], r["hours"]) for r in
+           seen.groupBy("period").agg({"id": "count"}).withColumnRenamed("count(id)", "n").join(
+               seen.selectExpr("period", "start_ts", "end_ts").groupBy("period").agg(
+                   F.expr(hours.split(" AS hours")[0]).alias("hours")), "period").collect()}
+    assert got == {"value": (11, 11), "comparable": (6, 6), "prev_week": (3, 3), "prev_month": (3, 3)}
+    history = spark.createDataFrame([("total_visit_volume", 9.0, 4.0, 4.0)], "kpi string, value double, comparable double, prev_month double")
+    assert R.kpi_change(history).first()["verdict"] == "flat"
+
+
 def test_approx_monthly_patients_within_tolerance(spark, data_root):
     from caregrid.operators import encounters as E
 
@@ -210,7 +232,7 @@ def test_placeholder_history_and_change_verdicts(spark, data_root):
     # Made-up history rows to pin the verdict rules.
     rows = [("total_patients", 110.0, 100.0), ("average_time_to_cure", 12.0, 10.0),
             ("average_patient_out_of_pocket", 8.0, 10.0), ("mortality_rate", 5.0, 5.0), ("unique_conditions", 3.0, 0.0)]
-    history = spark.createDataFrame(rows, "kpi string, value double, prev_month double")
+    history = spark.createDataFrame(rows, "kpi string, value double, prev_month double").withColumn("comparable", F.col("value"))
     out = {r["kpi"]: r for r in R.kpi_change(history, "prev_month").collect()}
     assert out["total_patients"]["verdict"] == "better" and out["total_patients"]["pct"] == pytest.approx(10.0)
     assert out["average_time_to_cure"]["verdict"] == "worse"
