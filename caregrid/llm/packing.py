@@ -9,13 +9,13 @@ first at the capacity, then at the next smaller reciprocal of it.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,15 +28,19 @@ PACKED = PIECES + ", sequence_id long, offset long"
 WORKERS = 256
 
 
+#: Unicode white space.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 class TokenIds(dict):
     """Ids of a text's parts as little-endian 32-bit numbers, by part.
 
-    The parts are those that the byte-level split of the vocabulary makes, so a
-    text's ids are the ids of its parts in order.  A text that spells out one of
-    the vocabulary's special tokens is encoded as a whole.
+    The byte-level split of the vocabulary always cuts before the last space in
+    front of a word, so a text's ids are the ids of such parts in order.  A text
+    that spells out one of the special tokens is encoded as a whole.
     """
 
-    SPLIT = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    SPLIT = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
     def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
