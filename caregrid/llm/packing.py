@@ -32,27 +32,56 @@ WORKERS = 256
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+#: Letters of the words that are looked up apart from digits and punctuation.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes in order
+    for the characters from 256 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class TokenIds(dict):
     """Ids of a text's parts as little-endian 32-bit numbers, by part.
 
     The byte-level split of the vocabulary always cuts before the last space in
-    front of a word, so a text's ids are the ids of such parts in order.  A text
-    that spells out one of the special tokens is encoded as a whole.
+    front of a word, so a text's ids are the ids of such parts in order.  Parts
+    of Latin letters, digits and punctuation are cut further where these meet, and
+    each such word is merged by itself.  A text that spells out one of the
+    special tokens is encoded as a whole.
     """
 
     SPLIT = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+    PLAIN = re.compile(f" ?[!-~{LETTERS}]+")
+    WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^ 0-9{LETTERS}]+")
 
     def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.model, self.characters = self.tokenizer.model, byte_characters()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def merge(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
     def __missing__(self, part: str) -> bytes:
-        ids = self.encode(part)
+        if not self.PLAIN.fullmatch(part):
+            ids = self.encode(part)
+        elif len(words := self.WORDS.findall(part)) > 1:
+            ids = b"".join(map(self.__getitem__, words))
+        else:
+            ids = self.merge(part)
         if len(part) <= 40:
             if len(self) >= self.limit:
                 self.clear()
