@@ -71,8 +71,17 @@ def clean_conditions(raw: DataFrame, parse: str = "first_paren") -> DataFrame:
 
 def clean_encounters(raw: DataFrame, as_of=None) -> DataFrame:
     """Visit rules: an open visit (NULL end) ends at midnight UTC of ``as_of``."""
-    df = _drop_placeholders(raw, "encounters")
-    return df.withColumn("end_ts", F.coalesce(F.col("end_ts"), C.as_of_midnight(as_of)))
+    return close_visits(open_encounters(raw), as_of)
+
+
+def open_encounters(raw: DataFrame) -> DataFrame:
+    """Cleaned visits that keep a NULL end while they are open."""
+    return _drop_placeholders(raw, "encounters")
+
+
+def close_visits(visits: DataFrame, as_of=None) -> DataFrame:
+    """Ends open visits at midnight UTC of ``as_of``."""
+    return visits.withColumn("end_ts", F.coalesce(F.col("end_ts"), C.as_of_midnight(as_of)))
 
 
 def clean_allergies(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from caregrid.config import DEFAULT_AS_OF, ensure_utc, warehouse_dir
 from caregrid.functions import columns as C
-from caregrid.operators.cleaning import clean_encounters
+from caregrid.operators.cleaning import close_visits, open_encounters
 from caregrid.sources.raw import bind_columns
 from caregrid.sources.store import is_missing
 
@@ -88,7 +88,9 @@ def ingest_encounters(
     ``once=True`` the job processes everything available and stops (the
     way a scheduled run uses it); otherwise it keeps running and the
     handle is the caller's to stop.  Returns the cleaned table, or the
-    running query when ``once`` is false.
+    running query when ``once`` is false.  Open visits are stored without an
+    end and closed at ``as_of`` when the table is returned, so every run can
+    use another date.
     """
     ensure_utc(spark)
     base = _stream_dir(spark, store, "encounter_ingest", source)
@@ -96,7 +98,7 @@ def ingest_encounters(
     stream = read_raw_stream(spark, source, "encounters", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_encounters(batch, as_of).withColumn(
+        cleaned = open_encounters(batch).withColumn(
             INGEST_MONTH, F.date_format("start_ts", "yyyy-MM")
         )
         fresh = cleaned.dropDuplicates(["encounter_id"])
@@ -116,7 +118,7 @@ def ingest_encounters(
     if not once:
         return query
     query.awaitTermination()
-    return spark.read.parquet(target).drop(INGEST_MONTH)
+    return close_visits(spark.read.parquet(target).drop(INGEST_MONTH), as_of)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:

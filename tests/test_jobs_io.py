@@ -153,3 +153,12 @@ def test_continuous_ingest_can_be_stopped_and_resumed(spark, scratch_dir):
         .coalesce(1).write.parquet(f"{source}/part1")
     table = S.ingest_encounters(spark, f"{source}/*", store=store)
     assert sorted(r["encounter_id"] for r in table.collect()) == ["e1", "e2", "e3"]
+
+
+def test_ingest_closes_open_visits_at_the_date_of_each_run(spark, data_root, scratch_dir):
+    raw_dir, store = os.path.join(data_root, "sf0.001"), _fresh(scratch_dir)
+    for as_of in ("2026-06-30", "2026-09-30"):
+        got = jobs.stream_encounter_ingest(spark, raw_dir, as_of, store).select("encounter_id", "end_ts")
+        expected = jobs.encounters(spark, raw_dir, as_of).select("encounter_id", "end_ts").distinct()
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected).isEmpty()
