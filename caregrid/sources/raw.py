@@ -3,15 +3,17 @@
 Exports are bound **by position**: the n-th column of the file gets the
 n-th declared name and type, whatever the file calls it.  Parquet exports
 carry their own footer schema, so reading them costs no inference pass;
-CSV exports are read with the declared schema, never an inferred one.
+CSV exports are read as text and converted to the declared types.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.schemas import RAW_COLUMNS, raw_schema
+from caregrid.schemas import RAW_COLUMNS
+from caregrid.sources.store import is_missing
 
 
 def table_path(root: str, table: str) -> str:
@@ -57,15 +59,15 @@ def read_raw(
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        return (
-            spark.read.schema(raw_schema(table))
-            .option("header", header)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        return bind_columns(spark.read.options(header=header, escape='"').csv(path), table)
     return bind_columns(spark.read.parquet(path), table)
 
 
 def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Scan ``table`` from a folder holding one ``<table>.parquet`` per table."""
-    return read_raw(spark, table_path(root, table), table)
+    """Scan ``table`` from a folder holding ``<table>.parquet``, or else ``<table>.csv`` with a header."""
+    try:
+        return read_raw(spark, table_path(root, table), table)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+    return read_raw(spark, f"{root.rstrip('/')}/{table}.csv", table)

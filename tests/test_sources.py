@@ -86,3 +86,24 @@ def test_ranked_view_numbers_the_cut(spark):
     assert top == [("b", 1), ("a", 2), ("c", 3)]
     low = [(r["concept"], r["rank"]) for r in ranked_view(df, "score", 2, descending=False, key="concept").collect()]
     assert low == [("d", 1), ("a", 2)]
+
+
+def test_csv_exports_load_like_parquet(spark, data_root, scratch_dir):
+    from caregrid.plans import jobs
+
+    source, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir=scratch_dir)
+    for table, clean in jobs.CLEANERS.items():
+        raw = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+        kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        raw.write.options(header=True, escape='"', **kept).csv(os.path.join(folder, f"{table}.csv"))
+        expected, got = clean(spark, source, None), clean(spark, folder, None)
+        assert got.dtypes == expected.dtypes
+        assert got.count() == expected.count()
+        assert not got.exceptAll(expected).take(3), table
+
+
+def test_short_csv_export_is_an_error(spark, scratch_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir=scratch_dir), "conditions.csv")
+    spark.createDataFrame([("a", "b")], "x string, y string").write.option("header", True).csv(path)
+    with pytest.raises(ValueError, match="2 columns"):
+        read_raw(spark, path, "conditions")
