@@ -30,6 +30,8 @@ TREES, DEPTH = 8, 3
 ALIKE = 0.62
 #: Most documents of a node that one task compares.
 NODE = 4096
+#: Members of a larger node with which each of its parts is compared.
+COMMON = 64
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -211,6 +213,52 @@ def node_links(nodes: DataFrame, compare: Callable[[pd.DataFrame], np.ndarray])
     return nodes.repartition("node").sortWithinPartitions("node").mapInPandas(links, "a long, b long")
 
 
+def large_node_links(
+    nodes: DataFrame,
+    compare: Callable[[pd.DataFrame], np.ndarray],
+    load: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    most: int = NODE,
+) -> DataFrame:
+    """Like :func:`node_links`, for nodes of any size: no task compares many more than ``most`` rows.
+
+    First each part of a node is compared together with the same few members,
+    which makes most of a group of copies one class.  Then the members outside the
+    node's largest class are compared with all others, a pair of blocks at a time.
+    ``load`` adds the columns that ``compare`` needs.
+    """
+    half, place = most // 2, F.xxhash64("set_key")
+
+    def blocks(rows):
+        return F.ceil(rows / F.lit(half)).cast("long")
+
+    sizes = nodes.groupBy("node").agg(blocks(F.count("*")).alias("parts"))
+    rows = nodes.join(F.broadcast(sizes), "node")
+    # The smallest key of each slice of a node's members.
+    slices = rows.groupBy("node", F.pmod(F.xxhash64("set_key", F.lit(1)), F.lit(min(COMMON, half))).alias("slice"))
+    common = rows.join(slices.agg(F.min("set_key").alias("set_key")), ["node", "set_key"], "left_semi")
+    parts = rows.withColumn("part", F.pmod(place, "parts")).unionByName(
+        common.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    )
+    parts = parts.withColumn("node", F.xxhash64("node", "part")).drop("part", "parts")
+    links = written(node_links(load(parts), compare), "part-links")
+
+    known = connected_components(links).withColumnRenamed("node", "set_key")
+    rows = nodes.join(known, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    counts = rows.groupBy("node", "component").count()
+    main = counts.groupBy("node").agg(
+        F.max_by("component", "count").alias("main"),
+        blocks(F.max("count")).alias("inner"),
+        blocks(F.sum("count") - F.max("count")).alias("outer"),
+    )
+    rows = rows.join(F.broadcast(main.where("outer > 0")), "node")
+    outside = F.col("component") != F.col("main")
+    block = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0))
+    pairs = rows.withColumn("block", block).withColumn("other", F.explode(others)).where("block != other")
+    pairs = pairs.withColumn("node", F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")))
+    return links.unionByName(node_links(load(pairs.select(nodes.columns)), compare))
+
+
 def _with_last(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, pd.DataFrame]]:
     """Each batch, after whether it is the last."""
     held = next(batches, None)
@@ -236,13 +284,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = written(sets, "shingle-sets")
     tokens = sets.select("set_key", "tokens")
     start = branch(tokens.withColumn("node", F.lit(0).cast("long")), DEPTH, TREES)
-    loose = connected_components(node_links(small_nodes(start, tokens), alike))
-    nodes = small_nodes(loose.select(F.col("component").alias("node"), F.col("node").alias("set_key")), tokens)
-    chosen = nodes.select("node", "set_key").join(sets.drop("tokens"), "set_key").alias("n")
+    links = node_links(small_nodes(start, tokens), alike)
+    loose = connected_components(links).select(F.col("component").alias("node"), F.col("node").alias("set_key"))
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).alias("d")
-    same = (F.col("n.text_key") == F.col("d.text_key")) & F.col("n.doc_id").eqNullSafe(F.col("d.doc_id"))
-    chosen = chosen.join(texts, same).select("node", "set_key", "text")
-    linked = connected_components(node_links(chosen, overlapping(words, percent)))
+
+    def with_texts(nodes: DataFrame) -> DataFrame:
+        same = (F.col("n.text_key") == F.col("d.text_key")) & F.col("n.doc_id").eqNullSafe(F.col("d.doc_id"))
+        chosen = nodes.join(sets.drop("tokens"), "set_key").alias("n")
+        return chosen.join(texts, same).select("node", "set_key", "text")
+
+    compare = overlapping(words, percent)
+    large = written(loose.groupBy("node").count().where(F.col("count") > NODE).select("node"), "large-components")
+    if large.isEmpty():
+        links = node_links(with_texts(loose), compare)
+    else:
+        links = node_links(with_texts(loose.join(large, "node", "left_anti")), compare)
+        links = links.unionByName(large_node_links(loose.join(large, "node", "left_semi"), compare, with_texts))
+    linked = connected_components(links)
     linked = linked.withColumnRenamed("node", "set_key").join(sets.select("set_key", "doc_id"), "set_key")
     named = written(linked.select("set_key", "component", "doc_id"), "components")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

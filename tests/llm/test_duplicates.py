@@ -53,6 +53,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, words, node):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def small_tasks(monkeypatch, most: int) -> None:
+    monkeypatch.setattr(near, "NODE", most)
+    monkeypatch.setattr(near.small_nodes, "__defaults__", (most,))
+    monkeypatch.setattr(near.large_node_links, "__defaults__", (*near.large_node_links.__defaults__[:-1], most))
+
+
+def test_members_of_a_large_group_with_few_links_stay_in_it(spark, monkeypatch):
+    # Each text is similar enough only to the next ones in the row.
+    small_tasks(monkeypatch, 16)
+    words = prose(72, 1200).split()
+    texts = [" ".join(words[i * 10 : i * 10 + 100]) for i in range(100)]
+    assert len({f for _, f in groups_of(texts, 2).values()}) == 1
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(documents(spark, texts), 2).collect()}
+    assert got == dict.fromkeys(range(100), 0)
+
+
 def test_distinct_documents_keep_one_of_each_group(spark):
     texts = corpus()
     docs = documents(spark, texts).withColumnRenamed("lang", "kept")
