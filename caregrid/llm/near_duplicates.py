@@ -3,7 +3,8 @@
 Documents branch down independent trees: a node selects one or two of the
 minwise tokens, and all documents with the same token go to the same child, so
 similar documents meet again in some tree with high probability.  Nodes with few
-documents are compared exhaustively on short sketches; larger ones branch on.
+documents are compared exhaustively on short sketches; larger ones branch on, or
+are compared in blocks if that no longer divides them.
 What the sketches join loosely is then compared on the full shingle sets.
 """
 
@@ -101,7 +102,10 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def branch(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
-    """Children ``depth`` levels below of ``node, set_key, tokens``, as ``node, set_key, sketch``."""
+    """Children ``depth`` levels below of ``node, size, set_key, tokens``.
+
+    Returns ``node, set_key, sketch, parent_size``.
+    """
 
     def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -110,6 +114,7 @@ def branch(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
             tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(len(batch), TOKENS)
             sketches = np.array([row.tobytes() for row in tokens.astype(np.uint8)], dtype=object)
             start, keys = batch["node"].to_numpy().astype(np.uint64), batch["set_key"].to_numpy()
+            sizes = batch["size"].to_numpy()
             for tree in range(trees):
                 node, row = mix(start + np.uint64(tree)), np.arange(len(batch))
                 for _ in range(depth):
@@ -119,25 +124,41 @@ def branch(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
                     token = np.concatenate([first, second[twice]])
                     node, row = np.concatenate([node, node[twice]]), np.concatenate([row, row[twice]])
                     node = mix(node + mix((token << np.uint64(32)) + tokens[row, token.astype(np.int64)]))
-                yield pd.DataFrame({"node": node.astype(np.int64), "set_key": keys[row], "sketch": sketches[row]})
+                yield pd.DataFrame(
+                    {
+                        "node": node.astype(np.int64),
+                        "set_key": keys[row],
+                        "sketch": sketches[row],
+                        "parent_size": sizes[row],
+                    }
+                )
 
-    return nodes.mapInPandas(children, "node long, set_key long, sketch binary")
+    return nodes.mapInPandas(children, "node long, set_key long, sketch binary, parent_size long")
 
 
-def small_nodes(nodes: DataFrame, tokens: DataFrame, most: int = NODE) -> DataFrame:
-    """The ``node, set_key`` rows with every larger node branched until it has at most ``most`` rows."""
-    small = None
+def small_nodes(nodes: DataFrame, tokens: DataFrame, most: int = NODE) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of nodes with at most ``most`` rows, and those of larger nodes that don't shrink.
+
+    Larger nodes branch.  That makes about four times the rows, so a node goes on
+    only if it has at most a quarter of its parent's rows: near copies share most
+    tokens, and would stay together at any depth.
+    """
+    small = firm = None
     while True:
-        large = written(nodes.groupBy("node").count().where(F.col("count") > most).select("node"), "large-nodes")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.max("parent_size").alias("parent"))
+        large = written(sizes.where(F.col("size") > most), "large-nodes")
         part = nodes
         if more := not large.isEmpty():
             part = nodes.join(large, "node", "left_anti")
         small = part if small is None else small.unionByName(part)
         if not more:
-            return small
-        inside = nodes.join(large, "node", "left_semi").select("node", "set_key").join(tokens, "set_key")
+            return small, firm
+        shrinks = F.col("size") * 4 <= F.col("parent")
+        part = nodes.join(large.where(~shrinks).select("node"), "node", "left_semi")
+        firm = part if firm is None else firm.unionByName(part)
+        inside = nodes.join(large.where(shrinks).select("node", "size"), "node").select("node", "size", "set_key")
         # More trees where a node first branches; later levels only go deeper.
-        nodes = written(branch(inside.select("node", "set_key", "tokens"), DEPTH, 2).distinct(), "nodes")
+        nodes = written(branch(inside.join(tokens, "set_key"), DEPTH, 2).distinct(), "nodes")
 
 
 def classes(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -283,8 +304,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(one).select("set_key", "one.*")
     sets = written(sets, "shingle-sets")
     tokens = sets.select("set_key", "tokens")
-    start = branch(tokens.withColumn("node", F.lit(0).cast("long")), DEPTH, TREES)
-    links = node_links(small_nodes(start, tokens), alike)
+    root = tokens.withColumn("node", F.lit(0).cast("long")).withColumn("size", F.lit(sets.count()).cast("long"))
+    small, firm = small_nodes(branch(root, DEPTH, TREES), tokens)
+    links = node_links(small, alike)
+    if firm is not None:
+        firm = written(firm.select("node", "set_key", "sketch"), "firm-nodes")
+        links = links.unionByName(large_node_links(firm, alike))
     loose = connected_components(links).select(F.col("component").alias("node"), F.col("node").alias("set_key"))
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).alias("d")
 

@@ -59,6 +59,14 @@ def small_tasks(monkeypatch, most: int) -> None:
     monkeypatch.setattr(near.large_node_links, "__defaults__", (*near.large_node_links.__defaults__[:-1], most))
 
 
+def test_many_near_copies_of_one_text_are_one_group(spark, monkeypatch):
+    # Most of these share every token, so no branching divides them.
+    small_tasks(monkeypatch, 20)
+    texts = [edited(prose(70, 1000), i, 1) for i in range(90)] + [prose(71, 1000)]
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(documents(spark, texts), 2).collect()}
+    assert got == dict.fromkeys(range(90), 0) | {90: 90}
+
+
 def test_members_of_a_large_group_with_few_links_stay_in_it(spark, monkeypatch):
     # Each text is similar enough only to the next ones in the row.
     small_tasks(monkeypatch, 16)
