@@ -136,23 +136,38 @@ def search(docs: DataFrame, asked, k: int = 10) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
 
-    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("doc_id")
-        ids = held["doc_id"].to_numpy()
-        index, out = Index(held["text"].tolist(), mean_length), []
-        for query, terms, idf in zip(asked["query_id"], asked["terms"], asked["idf"]):
-            own = int(np.searchsorted(ids, query))
-            own = own if own < len(ids) and ids[own] == query else -1
-            rows, score = index.search(terms, idf, k, own)
-            out.append((np.full(len(rows), query), ids[rows], score))
-        query, doc, score = (np.concatenate(c) for c in zip(*out)) if out else ([], [], [])
-        return pd.DataFrame({"query_id": query, "doc_id": doc, "score": score})
-
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, held, ids, index = None, [], None, None
+        for batch in batches:
+            for number, rows in batch.groupby("shard", sort=True):
+                if number != current:
+                    current, held, index = number, [], None
+                asking = rows["asking"].to_numpy(dtype=bool)
+                if not asking.all():
+                    held.append(rows.loc[~asking, ["doc_id", "text"]])
+                if not asking.any() or not held and index is None:
+                    continue
+                if index is None:
+                    # The queries of a shard follow all of its documents.
+                    whole, held = pd.concat(held), []
+                    ids, index = whole["doc_id"].to_numpy(), Index(whole["text"].tolist(), mean_length)
+                out = []
+                for query, terms, idf in zip(*(rows.loc[asking, c] for c in ("doc_id", "terms", "idf"))):
+                    own = int(np.searchsorted(ids, query))
+                    own = own if own < len(ids) and ids[own] == query else -1
+                    found, score = index.search(terms, idf, k, own)
+                    out.append((np.full(len(found), query), ids[found], score))
+                query, doc, score = (np.concatenate(c) for c in zip(*out))
+                yield pd.DataFrame({"query_id": query, "doc_id": doc, "score": score})
+
+    # One table, so that a task holds one shard and reads its queries a batch at a time.
+    asked_rows = queries.select(everywhere, F.lit(True).alias("asking"), F.col("query_id").alias("doc_id"), "terms", "idf")
+    held_rows = docs.select(shard, F.lit(False).alias("asking"), "doc_id", "text")
     found = (
-        queries.select("*", everywhere)
-        .groupBy("shard")
-        .cogroup(docs.select("doc_id", "text", shard).groupBy("shard"))
-        .applyInPandas(answer, "query_id long, doc_id long, score double")
+        held_rows.unionByName(asked_rows, allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", "asking", "doc_id")
+        .mapInPandas(answer, "query_id long, doc_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

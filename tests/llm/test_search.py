@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from caregrid.llm import search as text_search
 from caregrid.llm.nearest import nearest
 from caregrid.llm.search import search
 
@@ -57,3 +58,23 @@ def test_text_search_equals_full_scoring(spark):
         assert [i for i, _ in got.get(query, [])] == [i for i, _ in best]
         assert np.allclose([s for _, s in got.get(query, [])], [s for _, s in best])
     assert search(spark.createDataFrame([], DOCS), F.col("doc_id") % 20 == 0).count() == 0
+
+
+def test_queries_reach_a_shard_in_batches(spark, monkeypatch):
+    docs = documents(spark, [prose(i % 90, 10 + i % 50) for i in range(300)])
+    order = ["query_id", "rank"]
+    whole = text_search.search(docs, F.col("doc_id") % 2 == 0, k=5).orderBy(order).collect()
+    most = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    monkeypatch.setattr(text_search, "SHARD", 100)
+    before = spark.conf.get(most)
+    spark.conf.set(most, "7")
+    try:
+        found = text_search.search(docs, F.col("doc_id") % 2 == 0, k=5)
+        plan = found._jdf.queryExecution().toString()
+        parts = found.orderBy(order).collect()
+    finally:
+        spark.conf.set(most, before)
+    # A grouped function would get all queries of a shard as one frame.
+    assert "MapInPandas" in plan and "CoGroup" not in plan
+    assert [(r.query_id, r.doc_id) for r in parts] == [(r.query_id, r.doc_id) for r in whole]
+    assert np.allclose([r.score for r in parts], [r.score for r in whole])
