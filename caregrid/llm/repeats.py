@@ -278,7 +278,9 @@ def earlier_spans(docs: DataFrame) -> DataFrame:
     found = written(cuts.mapInPandas(repeated, FOUND), "repeated-segments")
     wanted = found.where("anchor IS NOT NULL")
     part = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    wanted_texts = wanted.join(texts, ["doc", "tag"]).select("anchor", "doc", "tag", "start", part.alias("text"))
+    # Repeated rows are one document, or each would bring its segments again.
+    once = texts.dropDuplicates(["doc", "tag"])
+    wanted_texts = wanted.join(once, ["doc", "tag"]).select("anchor", "doc", "tag", "start", part.alias("text"))
     frequent = wanted.groupBy("anchor").count().where(F.col("count") > INDEXED).select("anchor")
     frequent = written(frequent, "frequent-anchors")
     rare, covered = wanted_texts, found.where("anchor IS NULL").select("doc", "tag", "start", "end")

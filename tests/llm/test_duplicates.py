@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caregrid.llm import near_duplicates as near
 from caregrid.llm import repeats
@@ -126,6 +127,16 @@ def test_repeated_rows_and_null_ids_keep_their_text(spark):
     assert sorted((r.doc_id or -1, r.text) for r in rows) == [(-1, ""), (-1, ""), (5, text), (5, text)]
 
 
+def test_many_repeats_of_one_row_are_one_document(spark):
+    passage = prose(80, 30)[:120]
+    texts = [prose(81 + i, 20) + passage + prose(91 + i, 20) for i in range(2)]
+    many = spark.range(16_000).select(F.lit(0).cast("long").alias("doc_id"), F.lit(texts[0]).alias("text"))
+    docs = many.union(spark.createDataFrame([(1, texts[1])], many.schema))
+    rows = repeats.remove_repeats(docs).drop("text").distinct().collect()
+    assert len(rows) == 2
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near.near_duplicates(none).count() == near.distinct_documents(none).count() == 0
