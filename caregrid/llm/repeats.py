@@ -267,7 +267,7 @@ def keyed(docs: DataFrame, *others: Column) -> DataFrame:
     """The documents after a key that orders them: the id, null last, and a hash of the text."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc")
-    return docs.select(doc, F.pmod(F.xxhash64(text), F.lit(1 << 20)).alias("tag"), text.alias("text"), *others)
+    return docs.select(doc, F.xxhash64(text).alias("tag"), text.alias("text"), *others)
 
 
 def earlier_spans(docs: DataFrame) -> DataFrame:

@@ -137,6 +137,11 @@ def test_many_repeats_of_one_row_are_one_document(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
 
 
+def test_texts_without_ids_have_keys_of_their_own(spark):
+    docs = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert repeats.keyed(docs).select("doc", "tag").distinct().count() == 20_000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near.near_duplicates(none).count() == near.distinct_documents(none).count() == 0
