@@ -1,7 +1,7 @@
 """Jobs over the tables of a corpus folder.
 
 Each takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet`` and ``embeddings.parquet``, and returns one result table.
+``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, and returns one result table.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from caregrid.llm.common import new_folder, read, tokenizer_file
 from caregrid.llm.mixing import mix_sources
 from caregrid.llm.near_duplicates import near_duplicates
 from caregrid.llm.nearest import nearest
+from caregrid.llm.negatives import hard_negatives
 from caregrid.llm.packing import pack_documents
+from caregrid.llm.pieces import decode_documents, encode_documents
 from caregrid.llm.repeats import remove_repeats
 from caregrid.llm.search import search
 from caregrid.llm.sharding import assign_shards
+from caregrid.llm.signatures import rank_documents
 from caregrid.llm.token_counts import count_tokens
 from caregrid.llm.toxicity import fit, score_documents
 from caregrid.llm.warc import read_archives, write_archives
@@ -102,3 +105,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every twentieth document, among all documents."""
     return search(read(spark, folder, "documents"), F.col("doc_id") % 20 == 0, k=10)
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the rows carry the next class's label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's piece ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_documents(encode_documents(read(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
