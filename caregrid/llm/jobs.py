@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm.common import new_folder, read, tokenizer_file
+from caregrid.llm.common import new_folder, read, tokenizer_file, written
 from caregrid.llm.mixing import mix_sources
 from caregrid.llm.near_duplicates import near_duplicates
 from caregrid.llm.nearest import nearest
@@ -116,7 +116,9 @@ def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's piece ids and of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(read(spark, folder, "documents"), model), model)
+    # Written in between, so that an executor never runs workers for both steps at once.
+    encoded = written(encode_documents(read(spark, folder, "documents"), model), "piece-ids")
+    decoded = decode_documents(encoded, model)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -1,10 +1,10 @@
 """Encode texts to SentencePiece ids and decode ids back to texts.
 
 Vocabulary entries never go on after a white-space marker, so a text falls into
-marked words that can be segmented apart.  Each distinct word of a portion of
-text is segmented once, into a table of ids; the texts' ids are then looked up by
-word and joined by position.  The table belongs to one task: to join words over
-the cluster instead, every text would have to be shuffled.
+marked words that can be segmented apart.  Each distinct word is segmented once,
+into a table of ids; the texts' ids are then looked up by word and joined by
+position.  Every task has a table of its own: to join words over the cluster
+instead, every text would have to be shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ MARK = "▁"
 WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 START = re.compile(f"(?<!{MARK}){MARK}")
 #: Characters of text whose words are held at a time.
-PORTION = 1 << 22
+PORTION = 1 << 19
 
 
 @lru_cache(maxsize=2)
@@ -50,36 +50,57 @@ def parts(text: str) -> Iterator[str]:
         start = end
 
 
-def word_ids(model: sentencepiece.SentencePieceProcessor, texts: list[str]) -> list[np.ndarray]:
-    """Ids of normalized texts, by a table of their distinct words."""
-    words = [WORDS.findall(text) for text in texts]
-    codes, distinct = pd.factorize(np.array([*chain.from_iterable(words)], dtype=object))
-    # The library puts a marker in front of every text, so each word lends it one.
-    table = model.encode([word[1:].replace(MARK, " ") for word in distinct])
-    size = np.array([len(ids) for ids in table], np.int64)
-    table = np.fromiter(chain.from_iterable(table), np.int32, int(size.sum()))
-    first, size = (np.cumsum(size) - size)[codes], size[codes]
-    end = np.append(0, np.cumsum(size))
-    ids = table[np.arange(end[-1]) + np.repeat(first - end[:-1], size)]
-    return np.split(ids, end[np.cumsum([len(own) for own in words])][:-1])
-
-
-def encode(model: sentencepiece.SentencePieceProcessor, texts: list[str | None]) -> list[np.ndarray]:
+class WordTable:
+    """Ids of the distinct words seen so far; at ``limit`` words it starts afresh."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, limit: int = 200_000):
+        self.model, self.limit = model, limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.first, self.size, self.ids = (np.empty(0, kind) for kind in (np.int64, np.int64, np.int32))
+
+    def add(self, words: list[str]) -> None:
+        # The library puts a marker in front of every text, so each word lends it one.
+        found = self.model.encode([word[1:].replace(MARK, " ") for word in words])
+        size = np.array([len(ids) for ids in found], np.int64)
+        first = len(self.ids) + np.cumsum(size) - size
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
+        self.first, self.size, self.ids = (
+            np.append(old, new) for old, new in ((self.first, first), (self.size, size), (self.ids, ids))
+        )
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of normalized texts: each word's ids from the table, joined by position."""
+        words = [WORDS.findall(text) for text in texts]
+        codes, distinct = pd.factorize(np.array([*chain.from_iterable(words)], dtype=object))
+        if len(self.rows) > self.limit:
+            self.clear()
+        self.add([word for word in distinct if word not in self.rows])
+        row = np.array([self.rows[word] for word in distinct], np.int64)[codes]
+        size = self.size[row]
+        end = np.append(0, np.cumsum(size))
+        ids = self.ids[np.arange(end[-1]) + np.repeat(self.first[row] - end[:-1], size)]
+        return np.split(ids, end[np.cumsum([len(own) for own in words])][:-1])
+
+
+def encode(table: WordTable, texts: list[str | None]) -> Iterator[np.ndarray]:
     """Ids of each text as 32-bit numbers; none for null and empty texts."""
-    found: list[list[np.ndarray]] = [[] for _ in texts]
-    rows, held, size = [], [], 0
-    for row, text in enumerate(texts):
-        for part in parts(model.normalize(text or "")):
-            rows.append(row)
-            held.append(part)
-            size += len(part)
-            if size >= PORTION:
-                for own, ids in zip(rows, word_ids(model, held)):
-                    found[own].append(ids)
-                rows, held, size = [], [], 0
-    for own, ids in zip(rows, word_ids(model, held) if held else []):
-        found[own].append(ids)
-    return [np.concatenate(own) if own else np.empty(0, np.int32) for own in found]
+    held, size = [], 0
+    for text in texts:
+        text = table.model.normalize(text or "")
+        if held and size + len(text) > PORTION:
+            yield from table.encode(held)
+            held, size = [], 0
+        if len(text) > PORTION:
+            yield np.concatenate([table.encode([part])[0] for part in parts(text)])
+        else:
+            held.append(text)
+            size += len(text)
+    if held:
+        yield from table.encode(held)
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -90,10 +111,12 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = load_model(model_file)
-        for batch in batches:
-            ids = pd.Series(encode(model, batch["text"].tolist()), dtype=object)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
+        table = WordTable(load_model(model_file))
+        for whole in batches:
+            for i in range(0, len(whole), 500):
+                batch = whole.iloc[i : i + 500].reset_index(drop=True)
+                ids = pd.Series(list(encode(table, batch["text"])), dtype=object)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, "doc_id long, ids array<int>")
 

@@ -21,9 +21,10 @@ def library():
 @pytest.mark.parametrize("portion", [7, 1000, 1 << 22])
 def test_ids_equal_the_library(library, monkeypatch, portion):
     monkeypatch.setattr(pieces, "PORTION", portion)
-    model = pieces.load_model(tokenizer_file("piece_bpe_32k.model"))
-    found = pieces.encode(model, TEXTS)
-    assert [ids.tolist() for ids in found] == [library.encode(text or "") for text in TEXTS]
+    for limit in (3, 200_000):
+        table = pieces.WordTable(pieces.load_model(tokenizer_file("piece_bpe_32k.model")), limit)
+        found = pieces.encode(table, TEXTS)
+        assert [ids.tolist() for ids in found] == [library.encode(text or "") for text in TEXTS]
 
 
 def test_documents_are_encoded_and_decoded(spark, library):
