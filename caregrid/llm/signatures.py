@@ -26,10 +26,13 @@ TERM_BYTES = bytes(
 )
 #: Occurrences of a term that have entries of their own in a signature.
 OFTEN = (1, 2, 3, 5, 9)
-#: Bits that an entry sets, and signature bits for each entry of a block's largest document.
-HASHES, ROOM = 4, 10
-#: Most documents of a block, bytes of text that are read at a time, documents and items that a task compares.
-BLOCK, PORTION, ROWS, ITEMS = 4096, 1 << 22, 1 << 16, 256
+#: Bits that an entry sets, and signature bits for each entry.  A frequent false
+#: positive would raise most bounds, as an item's rare terms weigh the most.
+HASHES, ROOM = 8, 16
+#: Distinct terms of a signature; a longer document has several.
+TERMS = 400
+#: Most signatures of a block, characters of text that are read at a time, documents and items that a task compares.
+BLOCK, PORTION, ROWS, ITEMS = 4096, 1 << 23, 1 << 13, 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,57 +70,54 @@ def bits_of(terms: np.ndarray, level: int, width: int) -> np.ndarray:
     return ((value[:, None] + step[:, None] * np.arange(HASHES, dtype=np.uint64)) % np.uint64(width)).astype(np.int64)
 
 
-INDEX = "key long, keys binary, lengths binary, slices binary, term long, n long"
+INDEX = "key long, keys binary, lengths binary, counts binary, slices binary, term long, n long"
+
+
+def signature_blocks(keys: np.ndarray, row: np.ndarray, term: np.ndarray, count: np.ndarray, lengths: np.ndarray):
+    """Signatures of documents whose terms are given, by blocks: index rows without ``term`` and ``n``.
+
+    Documents of like size lie together, as the longest signature sets the length of all.
+    """
+    terms = np.bincount(row, minlength=len(keys))
+    first = np.cumsum(terms) - terms
+    parts = -(-terms // TERMS)
+    size = np.ceil(np.log2(np.clip(terms, 1, TERMS)) / 2).astype(np.int64)
+    order = np.argsort(size, kind="stable")
+    order = order[terms[order] > 0]
+    # A block ends with a size, or before a document that would make it too large.
+    new = (np.diff(size[order]) != 0) | (np.diff(np.cumsum(parts[order]) // BLOCK) != 0)
+    for own in np.split(order, np.flatnonzero(new) + 1) if len(order) else []:
+        start = np.cumsum(parts[own]) - parts[own]
+        entry = np.repeat(first[own], terms[own]) + np.arange(terms[own].sum())
+        entry -= np.repeat(np.cumsum(terms[own]) - terms[own], terms[own])
+        signature = np.repeat(start, terms[own]) + (entry - np.repeat(first[own], terms[own])) // TERMS
+        often = [count[entry] >= times for times in OFTEN]
+        width = ROOM * int(np.bincount(signature, np.sum(often, axis=0)).max())
+        bitmap = np.zeros((width, int(parts[own].sum())), bool)
+        for level, chosen in enumerate(often):
+            bitmap[bits_of(term[entry[chosen]], level, width), signature[chosen, None]] = True
+        data = {"keys": keys[own], "lengths": lengths[own], "counts": parts[own], "slices": np.packbits(bitmap, axis=1)}
+        yield pd.DataFrame({"key": keys[own[:1]]} | {name: [value.tobytes()] for name, value in data.items()})
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """Rows of two kinds: signatures of a block of documents, and in how many documents a term occurs.
 
-    A document's key is a hash of its id and text.  ``keys`` and ``lengths``
-    list the block's documents, ``slices`` their signatures, a bitmap for each bit.
+    A document's key is a hash of its id and text.  ``keys`` and ``lengths`` list
+    the block's documents, ``counts`` how many signatures each has, and ``slices``
+    the signatures, a bitmap for each bit.
     """
     rows = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"), "text")
-
-    def blocks(keys: np.ndarray, texts: list[str | None]) -> Iterator[tuple]:
-        row, term, count, lengths = terms_of(texts)
-        found, n = np.unique(term, return_counts=True)
-        yield pd.DataFrame({"term": found.astype(np.int64), "n": n})
-        entries = np.zeros(len(texts), np.int64)
-        for often in OFTEN:
-            entries += np.bincount(row[count >= often], minlength=len(texts))
-        # Documents of like size lie together, as the largest sets the length of the signatures.
-        order = np.argsort(entries, kind="stable")
-        order = order[entries[order] > 0]
-        size = np.log2(entries[order] + 1.0).astype(np.int64)
-        place = np.empty(len(texts), np.int64)
-        for part in np.split(order, np.flatnonzero(np.diff(size)) + 1):
-            for own in (part[i : i + BLOCK] for i in range(0, len(part), BLOCK)):
-                if not len(own):
-                    continue
-                width = int(entries[own].max()) * ROOM
-                place[:] = -1
-                place[own] = np.arange(len(own))
-                bitmap = np.zeros((width, -(-len(own) // 8) * 8), bool)
-                here = place[row] >= 0
-                for level, often in enumerate(OFTEN):
-                    chosen = np.flatnonzero(here & (count >= often))
-                    bitmap[bits_of(term[chosen], level, width), place[row[chosen], None]] = True
-                yield pd.DataFrame(
-                    {
-                        "key": keys[own[:1]],
-                        "keys": [keys[own].tobytes()],
-                        "lengths": [lengths[own].astype(np.int64).tobytes()],
-                        "slices": [np.packbits(bitmap, axis=1).tobytes()],
-                    }
-                )
-
     names = [field.split()[0] for field in INDEX.split(", ")]
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             part = np.cumsum([len(text or "") for text in batch["text"]]) // PORTION
             for _, own in batch.groupby(part):
-                for out in blocks(own["key"].to_numpy(), own["text"].tolist()):
+                row, term, count, lengths = terms_of(own["text"].tolist())
+                found, n = np.unique(term, return_counts=True)
+                terms = pd.DataFrame({"term": found.astype(np.int64), "n": n})
+                for out in (terms, *signature_blocks(own["key"].to_numpy(), row, term, count, lengths)):
                     yield out.reindex(columns=names).astype({"key": "Int64", "term": "Int64", "n": "Int64"})
 
     return rows.mapInPandas(indexed, INDEX)
@@ -134,10 +134,11 @@ def item_terms(items: DataFrame) -> DataFrame:
     return items.mapInPandas(terms, "item long, term long")
 
 
-def upper_bounds(block: pd.Series, terms: np.ndarray, weights: np.ndarray, documents: int, total: int) -> np.ndarray:
+def upper_bounds(block, terms: np.ndarray, weights: np.ndarray, documents: int, total: int) -> np.ndarray:
     """The highest score that each document of a block can have for an item."""
-    lengths = np.frombuffer(block["lengths"], np.int64)
-    slices = np.frombuffer(block["slices"], np.uint8).reshape(-1, -(-len(lengths) // 8))
+    lengths, counts = np.frombuffer(block.lengths, np.int64), np.frombuffer(block.counts, np.int64)
+    signatures = int(counts.sum())
+    slices = np.frombuffer(block.slices, np.uint8).reshape(-1, -(-signatures // 8))
     norm = 20.0 * (50 + 50 * lengths * documents // total)
     bound, before = np.zeros(len(lengths)), np.zeros(len(lengths))
     held = np.full((len(terms), slices.shape[1]), 255, np.uint8)
@@ -145,37 +146,45 @@ def upper_bounds(block: pd.Series, terms: np.ndarray, weights: np.ndarray, docum
         # A term that occurs so often also has the entries for fewer occurrences.
         for hashed in bits_of(terms, level, len(slices)).T:
             held &= slices[hashed]
+        here = np.unpackbits(held, axis=1, count=signatures)
+        if signatures > len(lengths):
+            here = np.maximum.reduceat(here, np.cumsum(counts) - counts, axis=1)
         most = OFTEN[level + 1] - 1 if level + 1 < len(OFTEN) else lengths
         value = 1e9 * most / (1000 * most + norm)
-        bound += weights @ np.unpackbits(held, axis=1, count=len(lengths)) * (value - before)
+        bound += weights @ here.astype(np.float32) * (value - before)
         before = value
-    return bound * (1 + 1e-9)
+    return bound * (1 + 1e-6)
 
 
 def exact_scores(docs: DataFrame, pairs: DataFrame, asked: DataFrame, documents: int, total: int) -> DataFrame:
     """``item, key, doc_id, copies, score`` of the pairs ``item, key``, read from the documents' whole texts."""
     pairs = written(pairs, "candidate-pairs")
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"))
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.select(F.xxhash64(doc_id, "text").alias("key"), doc_id.alias("doc_id"), "text")
     texts = keyed.join(pairs.select("key").distinct(), "key", "left_semi")
-    texts = texts.groupBy("key").agg(F.min(F.struct("doc_id", "text")).alias("row"), F.count("*").alias("copies"))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i : i + 256]
-                row, term, count, lengths = terms_of(part["text"].tolist())
-                out = part[["key", "doc_id", "copies"]].iloc[row].astype({"doc_id": "Int64"})
+            part = np.cumsum([len(text) for text in batch["text"]]) // PORTION
+            for _, own in batch.groupby(part):
+                row, term, count, lengths = terms_of(own["text"].tolist())
+                out = own[["key", "doc_id"]].astype({"doc_id": "Int64"}).iloc[row]
                 yield out.assign(term=term.astype(np.int64), tf=count, length=lengths[row])
 
-    schema = "key long, doc_id long, copies long, term long, tf long, length long"
-    counts = texts.select("key", "row.*", "copies").mapInPandas(counted, schema)
+    counts = texts.mapInPandas(counted, "key long, doc_id long, term long, tf long, length long")
+    counts = counts.join(asked.select("term").distinct(), "term", "left_semi")
     norm = F.expr(f"50 + (50 * length * {documents}L) div {total}L")
     score = F.expr("weight * ((1000000000 * tf) div (1000 * tf + 20 * norm))")
     return (
-        counts.join(pairs.join(asked.select("item", "term", "weight"), "item"), ["key", "term"])
+        counts.join(pairs.join(asked, "item"), ["key", "term"])
         .withColumn("norm", norm)
+        .select("item", "key", "doc_id", "term", score.alias("score"))
+        .repartition("item", "key")
+        # Equal rows share a key, and each brings the same terms.
+        .groupBy("item", "key", "term")
+        .agg(F.first("doc_id").alias("doc_id"), F.first("score").alias("score"), F.count("*").alias("copies"))
         .groupBy("item", "key")
-        .agg(F.first("doc_id").alias("doc_id"), F.first("copies").alias("copies"), F.sum(score).alias("score"))
+        .agg(F.first("doc_id").alias("doc_id"), F.max("copies").alias("copies"), F.sum("score").alias("score"))
         .where("score > 0")
     )
 
@@ -211,29 +220,32 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     queries = asked.groupBy(F.col("item").alias("key")).agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
     queries = written(queries, "items")
     blocks = [-(-documents // ROWS) or 1, -(-queries.count() // ITEMS) or 1]
+    most = 4 * k
 
     def bounds(block: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for item in items.itertuples():
+        parts = list(block.itertuples())
+        keys = np.frombuffer(b"".join(block["keys"]), np.int64)
+        for item in items.itertuples() if parts else []:
             terms = np.array([t["term"] for t in item.terms], np.int64).astype(np.uint64)
-            weights = np.array([t["weight"] for t in item.terms], np.float64)
-            least = getattr(item, "least", None)
-            for _, part in block.iterrows():
-                bound = upper_bounds(part, terms, weights, documents, total)
-                if least is None:
-                    near = np.argpartition(-bound, k - 1)[:k] if len(bound) > k else np.arange(len(bound))
-                else:
-                    near = np.flatnonzero(bound >= least)
-                near = near[bound[near] > 0]
-                out.append((np.full(len(near), item.key), np.frombuffer(part["keys"], np.int64)[near], bound[near]))
+            weights = np.array([t["weight"] for t in item.terms], np.float32)
+            bound = np.concatenate([upper_bounds(part, terms, weights, documents, total) for part in parts])
+            if hasattr(item, "least"):
+                near = np.flatnonzero(bound >= item.least)
+            else:
+                near = np.argpartition(-bound, most - 1)[:most] if len(bound) > most else np.flatnonzero(bound > 0)
+            out.append((np.full(len(near), item.key), keys[near], bound[near]))
         return pd.DataFrame(dict(zip(("item", "key", "bound"), map(np.concatenate, zip(*out)))))
 
     schema = "item long, key long, bound double"
-    # The documents with the highest bounds show what score the best ones reach at least.
+    # The documents with the highest bounds show what score the k best ones reach at
+    # least.  A few times k are scored, as some bounds are far too high.
     highest = Window.partitionBy("item").orderBy(F.col("bound").desc(), "key")
     first = block_pairs(signatures, queries, bounds, schema, *blocks).distinct()
-    first = first.withColumn("n", F.row_number().over(highest)).where(F.col("n") <= k).select("item", "key")
-    reached = exact_scores(docs, first, asked, documents, total).groupBy(F.col("item").alias("key"))
+    first = first.withColumn("n", F.row_number().over(highest)).where(F.col("n") <= most).select("item", "key")
+    highest = Window.partitionBy("item").orderBy(F.col("score").desc())
+    reached = exact_scores(docs, first, asked, documents, total).withColumn("n", F.row_number().over(highest))
+    reached = reached.where(F.col("n") <= k).groupBy(F.col("item").alias("key"))
     least = reached.agg(F.when(F.count("*") >= k, F.min("score")).otherwise(1).alias("least"))
     queries = written(queries.join(least, "key"), "items-with-least-scores")
     possible = block_pairs(signatures, queries, bounds, schema, *blocks).select("item", "key").distinct()

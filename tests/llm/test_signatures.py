@@ -45,8 +45,8 @@ def test_equals_scores_of_all_documents(spark, monkeypatch):
     asked = spark.createDataFrame(list(enumerate(items)) + [(None, "the")], "item_id long, text string")
     want = brute_force(texts, items, 7)
     docs = documents(spark, texts).withColumnRenamed("lang", "key")
-    for sizes in ((4096, 1 << 16, 256), (8, 50, 3)):
-        for name, size in zip(("BLOCK", "ROWS", "ITEMS"), sizes):
+    for sizes in ((4096, 1 << 16, 256, 400), (8, 50, 3, 6)):
+        for name, size in zip(("BLOCK", "ROWS", "ITEMS", "TERMS"), sizes):
             monkeypatch.setattr(signatures, name, size)
         found = rank_documents(docs, asked, k=7).orderBy("item_id", "rank").collect()
         assert [tuple(r) for r in found] == want
