@@ -5,7 +5,8 @@ as a per-partition top-k followed by one small merge), then numbers the k
 survivors.  ``global_positions`` gives every row its position in a total
 order without funnelling all rows through one task: rows are first split
 into coarse buckets that respect the order, ranked inside each bucket in
-parallel, and shifted by the sizes of all earlier buckets.
+parallel, and shifted by the sizes of all earlier buckets.  ``value_ranges``
+takes the limits of such buckets from the data.
 """
 
 from __future__ import annotations
@@ -72,6 +73,20 @@ def global_positions(
     )
 
 
+def value_ranges(df: DataFrame, column: str, ranges: int = 64) -> Column:
+    """A bucket id that never decreases along ``column``, with about as many distinct values in each.
+
+    The limits are taken from a fixed number of values, those with the smallest
+    hashes, so they are the same whenever the rows are.  This runs a job.
+    """
+    few = df.select(column).distinct().orderBy(F.xxhash64(column), column).limit(16 * ranges)
+    values = few.agg(F.array_sort(F.collect_list(column))).first()[0]
+    limits = values[:: max(1, len(values) // ranges)]
+    if not limits:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col(column)))
+
+
 def magnitude_bucket(x: Column, per_doubling: int = 16) -> Column:
     """A bucket id that never decreases as ``x`` grows.
 

@@ -63,10 +63,9 @@ def clean_conditions(raw: DataFrame, parse: str = "first_paren") -> DataFrame:
     else:
         raise ValueError(f"unknown parse mode {parse!r}")
     df = _drop_placeholders(raw, "conditions")
-    return df.select(
-        "onset_date", "resolved_date", "patient_id", "encounter_id", "code",
-        concept.alias("concept"), tag.alias("tag"),
-    )
+    declared = ["onset_date", "resolved_date", "patient_id", "encounter_id", "code"]
+    surplus = [F.col(f"`{name}`") for name in df.columns if name not in (*declared, "description")]
+    return df.select(*declared, concept.alias("concept"), tag.alias("tag"), *surplus)
 
 
 def clean_encounters(raw: DataFrame, as_of=None) -> DataFrame:
@@ -159,3 +158,9 @@ def medication_local_times(raw: DataFrame) -> DataFrame:
     return local_time_labels(df, suffix="").select(
         "encounter_id", "medication_code", "start_local", "end_local"
     )
+
+
+def procedure_local_times(raw: DataFrame) -> DataFrame:
+    """Procedure display labels shifted by 5 h 30 min, with a ``Z`` suffix."""
+    df = raw.select("encounter_id", "procedure_code", "start_ts", "end_ts")
+    return local_time_labels(df).select("encounter_id", "procedure_code", "start_local", "end_local")

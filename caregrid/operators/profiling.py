@@ -6,13 +6,13 @@ Spark jobs so they run over whole tables of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caregrid.functions.ranking import global_positions
+from caregrid.functions.ranking import global_positions, value_ranges
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -39,6 +39,26 @@ def rows_by_null_count(df: DataFrame, k: int = 0) -> DataFrame:
     return df.filter(missing == k)
 
 
+def column_profile(df: DataFrame, unranged: Sequence[str] = ()) -> DataFrame:
+    """One row per column: rows, non-NULL values, and the smallest and largest one as text.
+
+    Text is ordered by code point, everything else by value.  Columns in
+    ``unranged`` get no extremes.  One aggregation covers all columns.
+    """
+    values = [F.count("*").alias("n")]
+    for i, name in enumerate(df.columns):
+        column = F.col(f"`{name}`")
+        values += [F.count(column).alias(f"filled{i}"), F.min(column).alias(f"least{i}"), F.max(column).alias(f"most{i}")]
+    found = df.agg(*values)
+    rows = []
+    for i, name in enumerate(df.columns):
+        ends = [F.lit(None).cast("string") if name in unranged else _as_text(found, f"{end}{i}") for end in ("least", "most")]
+        cells = {"column_name": F.lit(name), "n": F.col("n"), "filled": F.col(f"filled{i}")}
+        cells |= dict(zip(("smallest", "largest"), ends))
+        rows.append(F.struct(*(cell.alias(key) for key, cell in cells.items())))
+    return found.select(F.inline(F.array(*rows)))
+
+
 def _as_text(df: DataFrame, column: str) -> F.Column:
     """A column as display text: dates ``yyyy-MM-dd``, numbers in decimal."""
     dtype = df.schema[column].dataType
@@ -50,20 +70,25 @@ def _as_text(df: DataFrame, column: str) -> F.Column:
     return c.cast("string")
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Frequency of each non-NULL value of ``column``, ranked by frequency.
+def value_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Frequency of each combination of values of ``columns``, ranked by frequency.
 
-    ``rank`` orders by count descending, then value ascending.  It is
-    computed with bucketed positions (bucket = count, value prefix), so a
-    column with millions of distinct values is never ranked in one task.
+    Returns ``values`` (as text, in the order of the columns), ``n`` and ``rank``,
+    which orders by count descending, then by the values.  Rows with a NULL in any
+    of the columns are left out.  Ranks are counted in ranges whose limits come
+    from the data, so no task orders all combinations.
     """
-    text = _as_text(df, column)
-    counts = df.filter(F.col(f"`{column}`").isNotNull()).groupBy(text.alias("value")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    bucket = F.struct((-F.col("n")).alias("neg_n"), F.substring("value", 1, 4).alias("prefix"))
-    ranked = global_positions(counts, bucket, [F.col("n").desc(), F.col("value").asc()], index_col="rank")
-    return ranked.select("value", "n", F.col("rank").cast("long")).drop("_before")
+    filled = df.dropna(subset=[f"`{c}`" for c in columns])
+    text = F.array(*(_as_text(df, column) for column in columns))
+    counts = filled.groupBy(text.alias("values")).agg(F.count(F.lit(1)).alias("n"))
+    bucket = F.struct((-F.col("n")).alias("neg_n"), value_ranges(counts, "values").alias("range"))
+    ranked = global_positions(counts, bucket, [F.col("n").desc(), F.col("values").asc()], index_col="rank")
+    return ranked.select("values", "n", F.col("rank").cast("long"))
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Frequency of each non-NULL ``value`` of one column, as :func:`value_combinations` ranks them."""
+    return value_combinations(df, [column]).select(F.col("values")[0].alias("value"), "n", "rank")
 
 
 def frequency_table(df: DataFrame, cols: list[str], where: str | F.Column | None = None) -> DataFrame:

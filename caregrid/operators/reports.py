@@ -295,99 +295,161 @@ def dashboard_ranked_cuts(p: DataFrame, c: DataFrame, e: DataFrame) -> DataFrame
 # dashboard documents
 
 
-def _section(df: DataFrame, dashboard: str, tier: str, metric: str) -> DataFrame:
+#: Tier, metric and result of each section.
+Sections = list[tuple[str, str, DataFrame]]
+
+
+def _section(df: DataFrame, dashboard: str, tier: str, metric: str, nulls: bool = False) -> DataFrame:
     seq = F.col("rank").cast("long") if "rank" in df.columns else F.lit(None).cast("long")
     return df.select(
         F.lit(dashboard).alias("dashboard"),
         F.lit(tier).alias("tier"),
         F.lit(metric).alias("metric"),
         seq.alias("seq"),
-        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("record"),
+        F.to_json(
+            F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": str(not nulls).lower()}
+        ).alias("record"),
     )
 
 
-def _document(dashboard: str, sections: list[tuple[str, str, DataFrame]]) -> DataFrame:
+def _document(dashboard: str, sections: Sections) -> DataFrame:
     return _union([_section(df, dashboard, tier, metric) for tier, metric, df in sections])
 
 
+def patient_sections(p: DataFrame, as_of=None, exact: bool = False) -> Sections:
+    return [
+        ("kpis", "headline", P.headline_kpis(p)),
+        ("kpis", "mean_family_income", P.mean_family_income(p)),
+        ("kpis", "median_family_income", P.median_family_income(p, exact)),
+        ("kpis", "avg_patient_age", P.avg_patient_age(p, as_of)),
+        ("metrics", "economic_dependence_ratio", P.economic_dependence_ratio(p, as_of)),
+        ("metrics", "cultural_diversity_score", P.cultural_diversity_score(p)),
+        ("metrics", "mortality_rate", P.mortality_rate(p)),
+        ("metrics", "age_wealth_correlation", P.age_wealth_correlation(p, as_of)),
+        ("metrics", "income_inequality_index", P.income_inequality_index(p)),
+        ("advanced_metrics", "survival_curve", P.survival_curve(p, as_of)),
+        ("advanced_metrics", "demographic_entropy", P.demographic_entropy(p)),
+        ("advanced_metrics", "wealth_trajectory", P.wealth_trajectory(p, as_of)),
+        ("advanced_metrics", "mortality_by_income", P.mortality_by_income(p)),
+        ("metric_trends", "economic_dependence_trend", P.economic_dependence_trend(p, as_of)),
+        ("metric_trends", "cultural_diversity_trend", P.cultural_diversity_trend(p, as_of)),
+        ("metric_trends", "mortality_rate_trend", P.mortality_rate_trend(p, as_of)),
+    ]
+
+
 def patient_dashboard(p: DataFrame, as_of=None) -> DataFrame:
     """The patient dashboard: indicators, population metrics, curves, grids and yearly trends."""
-    return _document(
-        "patients",
-        [
-            ("kpis", "headline", P.headline_kpis(p)),
-            ("kpis", "mean_family_income", P.mean_family_income(p)),
-            ("kpis", "median_family_income", P.median_family_income(p)),
-            ("kpis", "avg_patient_age", P.avg_patient_age(p, as_of)),
-            ("metrics", "economic_dependence_ratio", P.economic_dependence_ratio(p, as_of)),
-            ("metrics", "cultural_diversity_score", P.cultural_diversity_score(p)),
-            ("metrics", "mortality_rate", P.mortality_rate(p)),
-            ("metrics", "age_wealth_correlation", P.age_wealth_correlation(p, as_of)),
-            ("metrics", "income_inequality_index", P.income_inequality_index(p)),
-            ("advanced_metrics", "survival_curve", P.survival_curve(p, as_of)),
-            ("advanced_metrics", "demographic_entropy", P.demographic_entropy(p)),
-            ("advanced_metrics", "wealth_trajectory", P.wealth_trajectory(p, as_of)),
-            ("advanced_metrics", "mortality_by_income", P.mortality_by_income(p)),
-            ("metric_trends", "economic_dependence_trend", P.economic_dependence_trend(p, as_of)),
-            ("metric_trends", "cultural_diversity_trend", P.cultural_diversity_trend(p, as_of)),
-            ("metric_trends", "mortality_rate_trend", P.mortality_rate_trend(p, as_of)),
-        ],
-    )
+    return _document("patients", patient_sections(p, as_of))
+
+
+def conditions_sections(c: DataFrame, p: DataFrame, as_of=None) -> Sections:
+    return [
+        ("kpis", "condition_kpis", CO.condition_kpis(c, as_of)),
+        ("kpis", "patient_complexity_score", CO.patient_complexity_score(c)),
+        ("kpis", "average_time_to_cure", CO.average_time_to_cure(c)),
+        ("metrics", "top_active_disorders", CO.top_active_disorders(c)),
+        ("metrics", "chronic_vs_acute", CO.chronic_vs_acute(c, as_of)),
+        ("metrics", "disease_resolution_efficiency", CO.disease_resolution_efficiency(c)),
+        ("metrics", "top_recurring_disorders", CO.top_recurring_disorders(c)),
+        ("metrics", "comorbidity_distribution", CO.comorbidity_distribution(c)),
+        ("metrics", "clinical_gravity", CO.clinical_gravity(c)),
+        ("advanced_metrics", "incidence_velocity", CO.incidence_velocity(c)),
+        ("advanced_metrics", "comorbidity_pairs", CO.comorbidity_pairs(c)),
+        ("advanced_metrics", "disease_transitions", CO.disease_transitions(c)),
+        ("advanced_metrics", "recurrence_gap", CO.recurrence_gap(c)),
+        ("advanced_metrics", "age_based_burden", CO.age_based_burden(c, p)),
+    ]
 
 
 def conditions_dashboard(c: DataFrame, p: DataFrame, as_of=None) -> DataFrame:
     """The conditions dashboard: indicators, rankings, comorbidity, transitions, gaps, age burden."""
-    return _document(
-        "conditions",
-        [
-            ("kpis", "condition_kpis", CO.condition_kpis(c, as_of)),
-            ("kpis", "patient_complexity_score", CO.patient_complexity_score(c)),
-            ("kpis", "average_time_to_cure", CO.average_time_to_cure(c)),
-            ("metrics", "top_active_disorders", CO.top_active_disorders(c)),
-            ("metrics", "chronic_vs_acute", CO.chronic_vs_acute(c, as_of)),
-            ("metrics", "disease_resolution_efficiency", CO.disease_resolution_efficiency(c)),
-            ("metrics", "top_recurring_disorders", CO.top_recurring_disorders(c)),
-            ("metrics", "comorbidity_distribution", CO.comorbidity_distribution(c)),
-            ("metrics", "clinical_gravity", CO.clinical_gravity(c)),
-            ("advanced_metrics", "incidence_velocity", CO.incidence_velocity(c)),
-            ("advanced_metrics", "comorbidity_pairs", CO.comorbidity_pairs(c)),
-            ("advanced_metrics", "disease_transitions", CO.disease_transitions(c)),
-            ("advanced_metrics", "recurrence_gap", CO.recurrence_gap(c)),
-            ("advanced_metrics", "age_based_burden", CO.age_based_burden(c, p)),
-        ],
-    )
+    return _document("conditions", conditions_sections(c, p, as_of))
+
+
+def encounters_sections(e: DataFrame, as_of=None) -> Sections:
+    return [
+        ("kpis", "recent_visit_activity", E.recent_visit_activity(e, as_of)),
+        ("kpis", "recent_visit_finance", E.recent_visit_finance(e, as_of)),
+        ("metrics", "encounters_by_type", E.encounters_by_type(e)),
+        ("metrics", "top_causes", E.top_causes(e)),
+        ("metrics", "coverage_vs_oop_by_type", E.coverage_vs_oop_by_type(e)),
+        ("metrics", "top_practitioners", E.top_practitioners(e)),
+        ("metrics", "fee_divergence_by_type", E.fee_divergence_by_type(e)),
+        ("metrics", "most_expensive_causes", E.most_expensive_causes(e)),
+        ("advanced_metrics", "high_cost_anomaly_index", E.high_cost_anomaly_index(e)),
+        ("advanced_metrics", "duration_distribution_by_type", E.duration_distribution_by_type(e)),
+        ("advanced_metrics", "readmission_timeline", E.readmission_timeline(e)),
+        ("advanced_metrics", "uncovered_cost_trajectory", E.uncovered_cost_trajectory(e)),
+    ]
 
 
 def encounters_dashboard(e: DataFrame, as_of=None) -> DataFrame:
     """The encounters dashboard: recent-visit indicators, per-type and per-reason views, timelines."""
-    return _document(
-        "encounters",
-        [
-            ("kpis", "recent_visit_activity", E.recent_visit_activity(e, as_of)),
-            ("kpis", "recent_visit_finance", E.recent_visit_finance(e, as_of)),
-            ("metrics", "encounters_by_type", E.encounters_by_type(e)),
-            ("metrics", "top_causes", E.top_causes(e)),
-            ("metrics", "coverage_vs_oop_by_type", E.coverage_vs_oop_by_type(e)),
-            ("metrics", "top_practitioners", E.top_practitioners(e)),
-            ("metrics", "fee_divergence_by_type", E.fee_divergence_by_type(e)),
-            ("metrics", "most_expensive_causes", E.most_expensive_causes(e)),
-            ("advanced_metrics", "high_cost_anomaly_index", E.high_cost_anomaly_index(e)),
-            ("advanced_metrics", "duration_distribution_by_type", E.duration_distribution_by_type(e)),
-            ("advanced_metrics", "readmission_timeline", E.readmission_timeline(e)),
-            ("advanced_metrics", "uncovered_cost_trajectory", E.uncovered_cost_trajectory(e)),
-        ],
-    )
+    return _document("encounters", encounters_sections(e, as_of))
+
+
+def allergies_sections(a: DataFrame) -> Sections:
+    return [
+        ("kpis", "allergy_kpis", A.allergy_kpis(a)),
+        ("metrics", "allergy_risk_stratification", A.allergy_risk_stratification(a)),
+        ("metrics", "top_causative_agents", A.top_causative_agents(a)),
+        ("metrics", "severity_distribution", A.severity_distribution(a)),
+        ("metrics", "allergen_class_breakdown", A.allergen_class_breakdown(a)),
+    ]
 
 
 def allergies_dashboard(a: DataFrame) -> DataFrame:
     """The allergies dashboard: indicators and four distributions."""
-    return _document(
-        "allergies",
-        [
-            ("kpis", "allergy_kpis", A.allergy_kpis(a)),
-            ("metrics", "allergy_risk_stratification", A.allergy_risk_stratification(a)),
-            ("metrics", "top_causative_agents", A.top_causative_agents(a)),
-            ("metrics", "severity_distribution", A.severity_distribution(a)),
-            ("metrics", "allergen_class_breakdown", A.allergen_class_breakdown(a)),
-        ],
-    )
+    return _document("allergies", allergies_sections(a))
+
+
+# --------------------------------------------------------------------------
+# nested documents
+
+#: Sections of one row, whose columns stand straight in their tier.
+SINGLE_ROW = {
+    "headline", "mean_family_income", "median_family_income", "avg_patient_age", "economic_dependence_ratio",
+    "cultural_diversity_score", "mortality_rate", "age_wealth_correlation", "income_inequality_index",
+    "condition_kpis", "patient_complexity_score", "average_time_to_cure", "recent_visit_activity",
+    "recent_visit_finance", "allergy_kpis",
+}
+
+
+def _nested(sections: DataFrame) -> DataFrame:
+    """One JSON object per dashboard from rows ``dashboard, tier, metric, record``.
+
+    Records of a metric are joined first, then those of a tier, so the tasks of
+    the many metrics share the work until the final text is put together.
+    """
+    several = F.concat(F.lit('"'), F.col("metric"), F.lit('":['), F.array_join("records", ","), F.lit("]"))
+    fields = F.element_at("records", 1)
+    single = F.substring(fields, F.lit(2), F.length(fields) - 2)
+    metrics = sections.groupBy("dashboard", "tier", "metric").agg(F.collect_list("record").alias("records"))
+    text = F.when(F.col("metric").isin(sorted(SINGLE_ROW)), single).otherwise(several)
+    tiers = metrics.groupBy("dashboard", "tier").agg(F.sort_array(F.collect_list(text)).alias("parts"))
+    tier = F.concat(F.lit('"'), F.col("tier"), F.lit('":{'), F.array_join("parts", ","), F.lit("}"))
+    whole = tiers.groupBy("dashboard").agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
+    return whole.select("dashboard", F.concat(F.lit("{"), F.array_join("tiers", ","), F.lit("}")).alias("document"))
+
+
+def dashboard_documents(p: DataFrame, c: DataFrame, e: DataFrame, a: DataFrame, as_of=None) -> DataFrame:
+    """``dashboard, document``: each of the four dashboards as one nested JSON object of tiers.
+
+    Metrics of one row put their columns straight into their tier; any other is an
+    array of objects under its name, empty if it has no rows.  NULLs stay null.
+    """
+    dashboards = {
+        "patients": patient_sections(p, as_of, exact=True),
+        "conditions": conditions_sections(c, p, as_of),
+        "encounters": encounters_sections(e, as_of),
+        "allergies": allergies_sections(a),
+    }
+    tiers = {"allergy_risk_stratification": "kpis"}
+    rows, names = [], []
+    for dashboard, sections in dashboards.items():
+        for tier, metric, df in sections:
+            tier = tiers.get(metric, tier)
+            names.append((dashboard, tier, metric, None))
+            rows.append(_section(df, dashboard, tier, metric, nulls=True).drop("seq"))
+    every = p.sparkSession.createDataFrame(names, "dashboard string, tier string, metric string, record string")
+    return _nested(_union([every, *rows]))

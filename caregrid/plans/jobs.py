@@ -12,6 +12,9 @@ Jobs that write put their output below ``store``; by default the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,14 @@ from caregrid.operators import conditions as CO
 from caregrid.operators import encounters as E
 from caregrid.operators import patients as P
 from caregrid.operators import profiling as N
+from caregrid.operators import records as X
 from caregrid.operators import reports as R
+from caregrid.operators import sequences as Q
+from caregrid.operators.readmission import readmission_risk as predict_returns
 from caregrid.schemas import TABLES
 from caregrid.streaming import visits as S
-from caregrid.sources.raw import read_raw_table, table_path
-from caregrid.sources.store import new_version, read_table, write_table
+from caregrid.sources.raw import read_raw, read_raw_table, table_path
+from caregrid.sources.store import materialize, new_version, read_table, write_table
 
 AS_OF = DEFAULT_AS_OF
 
@@ -60,13 +66,18 @@ def procedures(spark: SparkSession, raw_dir: str) -> DataFrame:
     return T.clean_procedures(raw(spark, raw_dir, "procedures"))
 
 
+#: How each table's raw rows are cleaned; open visits end at the as-of date.
+RULES = {
+    "patients": lambda df, as_of: T.clean_patients(df),
+    "encounters": T.clean_encounters,
+    "conditions": lambda df, as_of: T.clean_conditions(df),
+    "allergies": lambda df, as_of: T.clean_allergies(df),
+    "medications": lambda df, as_of: T.clean_medications(df),
+    "procedures": lambda df, as_of: T.clean_procedures(df),
+}
+#: The cleaned rows of each table of a folder.
 CLEANERS = {
-    "patients": lambda spark, d, as_of: patients(spark, d),
-    "encounters": lambda spark, d, as_of: encounters(spark, d, as_of),
-    "conditions": lambda spark, d, as_of: conditions(spark, d),
-    "allergies": lambda spark, d, as_of: allergies(spark, d),
-    "medications": lambda spark, d, as_of: medications(spark, d),
-    "procedures": lambda spark, d, as_of: procedures(spark, d),
+    table: lambda spark, raw_dir, as_of, table=table: RULES[table](raw(spark, raw_dir, table), as_of) for table in RULES
 }
 
 
@@ -129,6 +140,25 @@ def refresh_cleaned_tables(spark: SparkSession, raw_dir: str, as_of=AS_OF, store
     return out
 
 
+def load_csv_exports(
+    spark: SparkSession, csv_dir: str, as_of=AS_OF, header: bool = True, store: str | None = None
+) -> DataFrame:
+    """Load all six ``<table>.csv`` exports into the cleaned tables and report what each column holds.
+
+    Columns are bound by position, whatever a header says; ``header=False`` loads
+    files without one.  A file with fewer columns than declared is an error, which
+    is found before anything is written; surplus columns keep their names.
+    """
+    ensure_utc(spark)
+    exports = {t: read_raw(spark, f"{csv_dir.rstrip('/')}/{t}.csv", t, "csv", header) for t in TABLES}
+    profiles = []
+    for table, df in exports.items():
+        kept = materialize(RULES[table](df, as_of), _store(spark, store), table)
+        profile = N.column_profile(kept, unranged=("latitude", "longitude"))
+        profiles.append(profile.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def export_patient_records(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every cleaned patient row as one JSON line; return (patient_id, record).
 
@@ -183,6 +213,37 @@ def value_counts(spark: SparkSession, raw_dir: str, table: str = "conditions", c
     return N.value_counts(raw(spark, raw_dir, table), column)
 
 
+def value_combinations(
+    spark: SparkSession, raw_dir: str, table: str = "allergies", columns: Sequence[str] = ("code_system", "agent")
+) -> DataFrame:
+    return N.value_combinations(raw(spark, raw_dir, table), columns)
+
+
+def lookup_records(
+    spark: SparkSession,
+    raw_dir: str,
+    table: str = "allergies",
+    column: str = "code_system",
+    values: Sequence = ("RxNorm",),
+) -> DataFrame:
+    """Raw rows that hold one of ``values`` in ``column``."""
+    return N.lookup_records(raw(spark, raw_dir, table), column, values)
+
+
+def _raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {table: raw(spark, raw_dir, table) for table in TABLES}
+
+
+def record_integrity_audit(spark: SparkSession, raw_dir: str, store: str | None = None) -> DataFrame:
+    """Rows with each broken link or date, counted; the rows themselves go to the ``quarantine`` table."""
+    found = materialize(X.rows_with_problems(_raw_tables(spark, raw_dir)), _store(spark, store), "quarantine")
+    return X.problem_counts(spark, found)
+
+
+def patient_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.patient_summary(_raw_tables(spark, raw_dir))
+
+
 def patient_record_lookup(spark: SparkSession, raw_dir: str, patient_id: str | None = None) -> DataFrame:
     tables = {t: raw(spark, raw_dir, t) for t in N.TIMELINE_COLUMNS}
     return N.patient_record_lookup(tables, patient_id)
@@ -446,6 +507,38 @@ def allergen_class_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.allergen_class_breakdown(allergies(spark, raw_dir))
 
 
+# --------------------------------------------------------------------------
+# histories, medications and costs
+
+
+def procedure_local_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return T.procedure_local_times(raw(spark, raw_dir, "procedures"))
+
+
+def condition_catalogue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.condition_catalogue(raw(spark, raw_dir, "conditions"))
+
+
+def condition_cost_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.condition_costs(*(raw(spark, raw_dir, t) for t in ("encounters", "medications", "procedures")))
+
+
+def allergy_prescription_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return X.allergy_alerts(raw(spark, raw_dir, "allergies"), raw(spark, raw_dir, "medications"))
+
+
+def concurrent_medications(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.concurrent_medications(raw(spark, raw_dir, "medications"))
+
+
+def hospital_readmission_report(spark: SparkSession, raw_dir: str, days: int = 30) -> DataFrame:
+    return Q.hospital_readmissions(raw(spark, raw_dir, "encounters"), days)
+
+
+def readmission_risk(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
+    return predict_returns(raw(spark, raw_dir, "encounters"), as_of)
+
+
 # --------------------------------------------------------------------------
 # reports and dashboards
 #
@@ -501,6 +594,19 @@ def allergies_dashboard(spark: SparkSession, raw_dir: str, store: str | None = N
     return R.allergies_dashboard(cleaned(spark, raw_dir, "allergies", AS_OF, store))
 
 
+def dashboard_document(spark: SparkSession, raw_dir: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """All four dashboards as nested JSON, from the cleaned tables that the load jobs keep.
+
+    Without ``store`` the tables are loaded from the raw exports first.
+    """
+    tables = ("patients", "conditions", "encounters", "allergies")
+    if store:
+        kept = [read_table(spark, store, table) for table in tables]
+    else:
+        kept = [load_table(spark, raw_dir, table, as_of) for table in tables]
+    return R.dashboard_documents(*kept, as_of)
+
+
 # --------------------------------------------------------------------------
 # streaming
 

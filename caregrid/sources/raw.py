@@ -3,7 +3,9 @@
 Exports are bound **by position**: the n-th column of the file gets the
 n-th declared name and type, whatever the file calls it.  Parquet exports
 carry their own footer schema, so reading them costs no inference pass;
-CSV exports are read as text and converted to the declared types.
+CSV exports are read as text and converted to the declared types.  Their fields
+may hold line breaks, so a CSV file can't be split and one task reads it; large
+exports should come as many files.
 """
 
 from __future__ import annotations
@@ -55,11 +57,12 @@ def read_raw(
     """Scan one raw export at ``path`` with ``table``'s declared columns.
 
     ``fmt`` is ``"parquet"`` or ``"csv"``; by default it follows the file
-    suffix.  CSV fields that are empty become NULL.
+    suffix.  CSV fields that are empty become NULL; all others survive as they
+    are, with quotes, commas, line breaks and outer spaces.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        return bind_columns(spark.read.options(header=header, escape='"').csv(path), table)
+        return bind_columns(spark.read.options(header=header, escape='"', multiLine=True).csv(path), table)
     return bind_columns(spark.read.parquet(path), table)
 
 
