@@ -30,6 +30,7 @@ SHARED = LENGTH - ANCHOR + 1
 INDEXED, INDEX_BYTES = 8000, 1 << 19
 PLACE = np.uint64(21)
 #: Bytes of documents that are cut at a time; a position among them takes 22 bits.
+#: Longer documents are cut in stretches.
 CUT_BYTES = 1 << 20
 LAST = (1 << 63) - 1
 
@@ -78,11 +79,22 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, start - first[text], windows, hashes[anchor].astype(np.int64), whole.astype(np.int64)
 
 
-def portions(batch: pd.DataFrame, most: int) -> Iterator[pd.DataFrame]:
-    """The batch in parts of about ``most`` bytes of text."""
-    part = np.cumsum([len(t) for t in batch["text"]]) // most
-    for _, rows in batch.groupby(part, sort=True):
-        yield rows
+def portions(texts: list[bytes], most: int) -> Iterator[tuple[tuple, tuple, tuple]]:
+    """The texts in portions of about ``most`` bytes: text number, offset and bytes of each stretch.
+
+    Stretches of a text overlap so far that every string of ``LENGTH`` bytes lies whole in one.
+    """
+    held: list[tuple[int, int, bytes]] = []
+    size = 0
+    for number, text in enumerate(texts):
+        for start in range(0, max(1, len(text) - LENGTH + 1), most):
+            held.append((number, start, text[start : start + most + LENGTH - 1]))
+            size += len(held[-1][2])
+            if size >= most:
+                yield tuple(zip(*held))
+                held, size = [], 0
+    if held:
+        yield tuple(zip(*held))
 
 
 def segments(docs: DataFrame) -> DataFrame:
@@ -94,8 +106,10 @@ def segments(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.drop_duplicates(["doc", "tag"]).sort_values(["doc", "tag"])
-            for part in portions(batch, CUT_BYTES):
-                text, start, windows, anchor, whole = cut(part["text"].tolist())
+            doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
+            for number, offset, stretches in portions(batch["text"].tolist(), CUT_BYTES):
+                text, start, windows, anchor, whole = cut(list(stretches))
+                text, start = np.array(number)[text], start + np.array(offset)[text]
                 once = np.zeros(len(text), bool)
                 once[np.unique(whole, return_index=True)[1]] = True
                 again = np.flatnonzero(~once)
@@ -103,7 +117,6 @@ def segments(docs: DataFrame) -> DataFrame:
                 new = np.append(True, (np.diff(again) != 1) | (np.diff(text[again]) != 0))[: len(again)]
                 head, tail = again[new], again[np.append(new[1:], True)[: len(again)]]
                 end = start + windows + LENGTH - 1
-                doc, tag = part["doc"].to_numpy(), part["tag"].to_numpy()
                 kept = np.flatnonzero(once)
                 every = np.concatenate([kept, head])
                 yield pd.DataFrame(

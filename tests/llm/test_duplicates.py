@@ -120,6 +120,15 @@ def test_repeats_equal_brute_force(spark, monkeypatch, indexed):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
 
 
+def test_repeats_far_into_a_long_text(spark):
+    first, second = (random.Random(seed).randbytes(2_500_000).hex() for seed in (1, 2))
+    first = first[:3000]
+    second = second[:4_700_000] + first[500:2500] + second[4_700_000:]
+    rows = repeats.remove_repeats(documents(spark, [first, second])).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in rows} == {0: (0, 0), 1: (2000, 1)}
+    assert max(rows, key=lambda r: r.doc_id).text == second.replace(first[500:2500], "")
+
+
 def test_repeated_rows_and_null_ids_keep_their_text(spark):
     text = prose(3, 60)
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (None, None)], "doc_id long, text string")
