@@ -15,14 +15,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.llm.gru import Adam, Weights, gradients, log_odds, new_weights, sigmoid, weighted_inputs
 
 WORDS = re.compile(r"\w+")
 #: Words in a window, and from one window's start to the next.
-LENGTH, STRIDE = 32, 24
+LENGTH, STRIDE = 32, 16
 #: Windows that are scored at a time, few enough for a processor's cache.
 WINDOWS = 2048
 #: Character sequences that are counted, and 0 for whole words.
@@ -166,15 +166,12 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 3000) -> bytes | None:
     Learns from at most ``most`` toxic and as many other documents, chosen by a
     hash of their id; rows with a null id or label do not count.  One task trains.
     """
-    rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .withColumn("rank", F.row_number().over(rank))
-        .where(F.col("rank") <= most)
-        .select("doc_id", "toxic")
-    )
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    groups = (known.where("toxic = 0"), known.where("toxic != 0"))
+    # Every partition keeps its first rows before they meet.
+    first, second = (group.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for group in groups)
+    sample = first.unionByName(second)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def trained(rows: pd.DataFrame) -> pd.DataFrame:
