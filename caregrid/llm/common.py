@@ -13,8 +13,22 @@ from caregrid.config import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Bytes that a Python worker gets at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lets texts reach Python workers in batches of bounded size, however long they are.
+
+    A size that the session already sets stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, str(BATCH_BYTES)))
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A Parquet table of the folder, by any path that Spark can read."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -29,6 +43,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     What several later steps need is computed once, and a lost executor costs
     a read of the table instead of a new computation.
     """
+    bound_batches(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

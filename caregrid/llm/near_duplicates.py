@@ -253,7 +253,7 @@ def large_node_links(
         return F.ceil(rows / F.lit(half)).cast("long")
 
     sizes = nodes.groupBy("node").agg(blocks(F.count("*")).alias("parts"))
-    rows = nodes.join(F.broadcast(sizes), "node")
+    rows = nodes.join(sizes, "node")
     # The smallest key of each slice of a node's members.
     slices = rows.groupBy("node", F.pmod(F.xxhash64("set_key", F.lit(1)), F.lit(min(COMMON, half))).alias("slice"))
     common = rows.join(slices.agg(F.min("set_key").alias("set_key")), ["node", "set_key"], "left_semi")
@@ -271,7 +271,7 @@ def large_node_links(
         blocks(F.max("count")).alias("inner"),
         blocks(F.sum("count") - F.max("count")).alias("outer"),
     )
-    rows = rows.join(F.broadcast(main.where("outer > 0")), "node")
+    rows = rows.join(main.where("outer > 0"), "node")
     outside = F.col("component") != F.col("main")
     block = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
     others = F.sequence(F.lit(0).cast("long"), F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0))

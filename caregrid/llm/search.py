@@ -35,12 +35,21 @@ def terms_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return pairs // len(distinct), hashes[pairs % len(distinct)], counts, lengths
 
 
+def terms_in_portions(texts: list[str | None], most: int = 500) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`terms_of`, with the words of ``most`` texts in memory at a time."""
+    parts = []
+    for i in range(0, len(texts), most):
+        row, *others = terms_of(texts[i : i + most])
+        parts.append((row + i, *others))
+    return tuple(np.concatenate(part) for part in zip(*parts))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``term, n``: in how many documents each word occurs."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            terms, n = np.unique(terms_of(batch["text"].tolist())[1], return_counts=True)
+            terms, n = np.unique(terms_in_portions(batch["text"].tolist())[1], return_counts=True)
             yield pd.DataFrame({"term": terms, "n": n})
 
     return docs.select("text").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -50,7 +59,7 @@ class Index:
     """Postings of a shard: rare words as lists, frequent ones as rows with block maxima."""
 
     def __init__(self, texts: list[str | None], mean_length: float):
-        row, term, count, lengths = terms_of(texts)
+        row, term, count, lengths = terms_in_portions(texts)
         self.size = len(texts)
         weight = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[row] / mean_length))
         order = np.argsort(term, kind="stable")
@@ -120,7 +129,7 @@ def search(docs: DataFrame, asked, k: int = 10) -> DataFrame:
 
     def asking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            row, term, _, _ = terms_of(batch["text"].tolist())
+            row, term, _, _ = terms_in_portions(batch["text"].tolist()) if len(batch) else terms_of([])
             yield pd.DataFrame({"query_id": batch["doc_id"].to_numpy()[row], "term": term})
 
     idf = F.log(1 + (F.lit(count) - F.col("n") + 0.5) / (F.col("n") + 0.5))
