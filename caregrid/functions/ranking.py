@@ -73,18 +73,18 @@ def global_positions(
     )
 
 
-def value_ranges(df: DataFrame, column: str, ranges: int = 64) -> Column:
-    """A bucket id that never decreases along ``column``, with about as many distinct values in each.
+def value_ranges(df: DataFrame, column: str, range_col: str, ranges: int = 64) -> DataFrame:
+    """Adds a bucket id that never decreases along ``column``, with about as many distinct values in each.
 
     The limits are taken from a fixed number of values, those with the smallest
-    hashes, so they are the same whenever the rows are.  This runs a job.
+    hashes, so they are the same whenever the rows are.
     """
     few = df.select(column).distinct().orderBy(F.xxhash64(column), column).limit(16 * ranges)
-    values = few.agg(F.array_sort(F.collect_list(column))).first()[0]
-    limits = values[:: max(1, len(values) // ranges)]
-    if not limits:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col(column)))
+    values = few.agg(F.array_sort(F.collect_list(column)).alias("values"))
+    step = F.greatest(F.lit(1), F.floor(F.size("values") / ranges))
+    limits = values.select(F.filter("values", lambda _, i: i % step == 0).alias("limits"))
+    below = F.size(F.filter("_limits", lambda limit: limit <= F.col(column)))
+    return df.withColumn("_limits", limits.scalar()).withColumn(range_col, below).drop("_limits")
 
 
 def magnitude_bucket(x: Column, per_doubling: int = 16) -> Column:

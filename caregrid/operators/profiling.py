@@ -81,7 +81,8 @@ def value_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     filled = df.dropna(subset=[f"`{c}`" for c in columns])
     text = F.array(*(_as_text(df, column) for column in columns))
     counts = filled.groupBy(text.alias("values")).agg(F.count(F.lit(1)).alias("n"))
-    bucket = F.struct((-F.col("n")).alias("neg_n"), value_ranges(counts, "values").alias("range"))
+    counts = value_ranges(counts, "values", "range")
+    bucket = F.struct((-F.col("n")).alias("neg_n"), "range")
     ranked = global_positions(counts, bucket, [F.col("n").desc(), F.col("values").asc()], index_col="rank")
     return ranked.select("values", "n", F.col("rank").cast("long"))
 
