@@ -12,6 +12,7 @@ Jobs that write put their output below ``store``; by default the
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,11 +24,13 @@ from caregrid.operators import allergies as A
 from caregrid.operators import cleaning as T
 from caregrid.operators import conditions as CO
 from caregrid.operators import encounters as E
+from caregrid.operators import extracts as D
 from caregrid.operators import patients as P
 from caregrid.operators import profiling as N
 from caregrid.operators import records as X
 from caregrid.operators import reports as R
 from caregrid.operators import sequences as Q
+from caregrid.operators import surveillance as V
 from caregrid.operators.readmission import readmission_risk as predict_returns
 from caregrid.schemas import TABLES
 from caregrid.streaming import visits as S
@@ -539,6 +542,61 @@ def readmission_risk(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFram
     return predict_returns(raw(spark, raw_dir, "encounters"), as_of)
 
 
+def treatment_pathways(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return V.treatment_pathways(medications(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------
+# population surveillance and extracts
+
+
+def daily_hospital_census(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
+    return V.hospital_census(raw(spark, raw_dir, "encounters"), as_of)
+
+
+def outbreak_alerts(spark: SparkSession, raw_dir: str, baseline: int = 8, min_cases: int = 3) -> DataFrame:
+    return V.outbreak_alerts(raw(spark, raw_dir, "conditions"), raw(spark, raw_dir, "patients"), baseline, min_cases)
+
+
+def drug_side_effect_signals(spark: SparkSession, raw_dir: str, days: int = 365) -> DataFrame:
+    return V.side_effect_signals(raw(spark, raw_dir, "medications"), raw(spark, raw_dir, "conditions"), days)
+
+
+def survival_after_diagnosis(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
+    return V.survival_after_diagnosis(raw(spark, raw_dir, "conditions"), raw(spark, raw_dir, "patients"), as_of)
+
+
+def overdue_follow_ups(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFrame:
+    people, visits = (raw(spark, raw_dir, t) for t in ("patients", "encounters"))
+    return V.overdue_follow_ups(people, conditions(spark, raw_dir), visits, as_of)
+
+
+def patient_histories(spark: SparkSession, raw_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write every person's history as one JSON line; return (patient_id, history).
+
+    The executors write to ``out_dir`` (default: a new folder below the store).
+    """
+    out_dir = out_dir or f"{warehouse_dir(spark)}/exports/histories/v={new_version()}"
+    tables = {t: RULES[t](raw(spark, raw_dir, t), as_of) for t in TABLES}
+    D.patient_histories(tables).select(F.col("history").alias("value")).write.mode("errorifexists").text(out_dir)
+    lines = spark.read.text(out_dir)
+    return lines.select(
+        F.get_json_object("value", "$.person[0].patient_id").alias("patient_id"), F.col("value").alias("history")
+    )
+
+
+def research_extract(
+    spark: SparkSession, raw_dir: str, secret: bytes | None = None, as_of=AS_OF, k: int = 5
+) -> DataFrame:
+    """A table for researchers without names; ``secret`` keys the pseudonyms.
+
+    Extracts made with the same secret can be linked.  Without one, a random secret is used
+    for this extract alone and then forgotten.
+    """
+    people, found, taken = (raw(spark, raw_dir, t) for t in ("patients", "conditions", "medications"))
+    return D.research_extract(people, found, taken, secret or secrets.token_bytes(32), as_of, k)
+
+
 # --------------------------------------------------------------------------
 # reports and dashboards
 #
