@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from caregrid.llm import nearest as nearest_vectors
 from caregrid.llm import search as text_search
 from caregrid.llm.nearest import nearest
 from caregrid.llm.search import search
@@ -37,6 +38,25 @@ def test_nearest_vectors(spark):
     assert nearest(docs.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_nearest_vectors_measure_how_far_to_search(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "CELL", 300)  # ranges span cells, and full cells are split
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(4000, 24)).astype(np.float32)
+    data[:1500] = data[0] + 0.02 * rng.normal(size=(1500, 24))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    rows = [(i, row.tolist()) for i, row in enumerate(data)] + [(4000, [1.0] * 30)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest(docs, F.col("vec_id") % 20 == 0, k=10).toPandas()
+    exact = data.astype(np.float64)
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        score = exact @ exact[query]
+        assert np.allclose(part["score"], score[part["vec_id"]], atol=1e-12)
+        score[query] = -9
+        hits += len(set(part["vec_id"]) & set(np.argsort(-score)[:10].tolist()))
+    assert len(found) == 2000 and hits >= 0.9 * 2000
+
+
 def test_text_search_equals_full_scoring(spark):
     texts = odd_texts() + [prose(i % 90, 10 + i % 50) + " the the of" for i in range(300)]
     got: dict = {}
