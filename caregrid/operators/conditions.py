@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions import columns as C
@@ -280,25 +280,20 @@ def top_comorbidity_pairs(pairs: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def concept_pair_grid(c: DataFrame) -> DataFrame:
+def concept_pair_grid(c: DataFrame, blocks: int = 16) -> DataFrame:
     """For every ordered pair of different concepts, the product of their row counts.
 
-    The per-concept counts (one entry per concept in the vocabulary) are
-    gathered into one array and expanded once per side, so no join is
-    planned.  The first expansion is spread over the cluster before the
-    second, so the output, one row per ordered concept pair as the measure
-    defines, is produced in parallel rather than by one task.
+    Concepts are dealt into ``blocks``, and each pair of blocks is joined by itself.  The
+    output, one row per ordered pair as the measure defines, is so produced by
+    many tasks, none of which holds the whole vocabulary.
     """
     counts = c.groupBy("concept").agg(F.count(F.lit(1)).alias("k"))
-    one = counts.agg(F.collect_list(F.struct("concept", "k")).alias("cs"))
-    left = one.select(F.explode("cs").alias("a"), "cs").repartition(F.col("a.concept"))
-    grid = left.select("a", F.explode("cs").alias("b"))
-    grid = grid.filter(~F.col("a.concept").eqNullSafe(F.col("b.concept")))
-    return grid.select(
-        F.col("a.concept").alias("concept_a"),
-        F.col("b.concept").alias("concept_b"),
-        (F.col("a.k") * F.col("b.k")).alias("n"),
-    )
+    own = F.pmod(F.xxhash64("concept"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    a = counts.select(F.col("concept").alias("concept_a"), F.col("k").alias("k_a"), own.alias("i"), every.alias("j"))
+    b = counts.select(F.col("concept").alias("concept_b"), F.col("k").alias("k_b"), every.alias("i"), own.alias("j"))
+    grid = a.join(b, ["i", "j"]).filter(~F.col("concept_a").eqNullSafe(F.col("concept_b")))
+    return grid.select("concept_a", "concept_b", (F.col("k_a") * F.col("k_b")).alias("n"))
 
 
 def disease_transitions(c: DataFrame, max_days: int = 365, slices: int = 4) -> DataFrame:
@@ -359,18 +354,19 @@ def transition_nodes(network: DataFrame) -> DataFrame:
 
 
 def transition_neighbours(network: DataFrame, concept: str | None = None) -> DataFrame:
-    """Edges of the network touching ``concept`` (default: the rank-1 source)."""
-    if concept is None:
-        target = network.filter(F.col("rank") == 1).select("src").scalar()
-    else:
-        target = F.lit(concept)
-    out = network.filter(F.col("src") == target).select(
-        F.col("dst").alias("neighbour"), F.lit("out").alias("direction"), "n", "probability"
-    )
-    inn = network.filter(F.col("dst") == target).select(
-        F.col("src").alias("neighbour"), F.lit("in").alias("direction"), "n", "probability"
-    )
-    return out.unionByName(inn)
+    """Edges of the network touching ``concept`` (default: the rank-1 source).
+
+    The network is built once: the default is looked up among its few kept edges.
+    """
+    first = F.max(F.when(F.col("rank") == 1, F.col("src"))).over(Window.partitionBy())
+    target = first if concept is None else F.lit(concept)
+
+    def end(near: str, far: str, direction: str) -> Column:
+        return F.struct(F.col(near).alias("touched"), F.col(far).alias("neighbour"), F.lit(direction).alias("direction"))
+
+    ends = F.inline(F.array(end("src", "dst", "out"), end("dst", "src", "in")))
+    edges = network.withColumn("target", target).select("target", ends, "n", "probability")
+    return edges.filter("touched = target").select("neighbour", "direction", "n", "probability")
 
 
 def recurrence_gap(c: DataFrame) -> DataFrame:
