@@ -10,7 +10,7 @@ from caregrid.plans import jobs
 ACTING = {
     "load_patients", "load_conditions", "load_encounters", "load_allergies", "load_medications",
     "load_procedures", "refresh_cleaned_tables", "export_patient_records", "stream_encounter_ingest",
-    "stream_monthly_visits", "transition_rank", "patient_record_lookup",
+    "stream_monthly_visits", "transition_rank", "patient_record_lookup", "patient_histories",
 }
 QUERIES = [
     "allergy_kpis", "allergy_risk_stratification", "top_causative_agents", "severity_distribution",
@@ -30,7 +30,8 @@ QUERIES = [
     "wealth_trajectory", "mortality_by_income", "economic_dependence_trend", "cultural_diversity_trend",
     "mortality_rate_trend", "survival_by_gender", "mortality_matrix", "city_population_profile",
     "readmission_timeline", "uncovered_cost_trajectory", "monthly_visit_report", "approx_monthly_patients",
-    "encounter_local_times", "medication_local_times",
+    "encounter_local_times", "medication_local_times", "treatment_pathways", "daily_hospital_census",
+    "outbreak_alerts", "drug_side_effect_signals", "survival_after_diagnosis", "overdue_follow_ups",
 ]
 
 
