@@ -178,9 +178,14 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     payload_digest, payload``; size and digest of a revisit are those of the full
     payload that it refers to.  ``payloads=False`` leaves the last column null.
     Bytes that belong to no record are passed over.
+
+    Files whose names end in ``.gz`` are an error: Spark unpacks them before they can be scanned,
+    so they must be stored under another name, as ``write_archives`` does.
     """
+    renamed = F.raise_error(F.concat(F.lit("store this archive under a name without .gz: "), "_metadata.file_path"))
+    unpacked = F.lower("_metadata.file_path").endswith(".gz")
     pieces = spark.read.options(lineSep=MAGIC.decode("latin-1"), encoding="ISO-8859-1").text(path).select(
-        F.col("value").cast("binary").alias("piece"),
+        F.when(unpacked, renamed).otherwise(F.col("value").cast("binary")).alias("piece"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
     )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 
+import pytest
+
 from caregrid.llm import warc
 
 PAGES = "page_id long, url string, html string"
@@ -40,8 +43,6 @@ def test_magic_bytes_inside_a_record():
     sha1 = hashlib.sha1(html.encode()).hexdigest()
     whole = warc.member(1, "u", html, sha1, 1, 50)
     # A stored, uncompressed member can hold the header bytes of another one.
-    import gzip
-
     stored = gzip.compress(gzip.decompress(whole).replace(b"xxx", warc.MAGIC, 1), 0)
     pieces = [warc.MAGIC + p for p in stored.split(warc.MAGIC)[1:]]
     assert len(pieces) == 2
@@ -55,3 +56,9 @@ def test_magic_bytes_inside_a_record():
 def test_empty_table(spark, scratch_dir):
     warc.write_archives(spark.createDataFrame([], PAGES), f"{scratch_dir}/no-archives")
     assert warc.read_archives(spark, f"{scratch_dir}/no-archives").count() == 0
+
+
+def test_unpacked_archives_are_an_error(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"WARC/1.0\r\n\r\n"))
+    with pytest.raises(Exception, match="without .gz"):
+        warc.read_archives(spark, str(tmp_path)).count()
