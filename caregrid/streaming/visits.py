@@ -10,11 +10,14 @@ batch) changes nothing:
   ``encounter_id`` already in the table.  A repeat of a visit is identical
   to it, start month included, and the table is partitioned by start
   month, so the check reads only the months present in the batch.
-* ``monthly_visits`` keeps the (month, hospital, patient) keys it has seen
-  and one small per-hospital increment per batch, each in the batch's own
-  partitions (overwritten on replay), then rebuilds the running totals of
-  just the months the batch touched.  Late rows count in their own month;
+* ``monthly_visits`` keeps, per batch, one row for each (month, hospital,
+  patient) and the running totals up to that batch, each in the batch's own
+  folder (overwritten on replay).  Late rows count in their own month;
   nothing is dropped for lateness.
+
+A batch takes about ``BATCH`` of export files.  Its outputs are a few files,
+however many months it spans, so neither listing them nor writing them
+grows with the calendar.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ from caregrid.operators.cleaning import close_visits, open_encounters
 from caregrid.sources.raw import bind_columns
 from caregrid.sources.store import is_missing
 
+#: Bytes of export files in a batch; a larger file makes a batch by itself.
+BATCH = 1 << 30
 INGEST_MONTH = "start_month"
 
 
@@ -49,19 +54,20 @@ def _stream_dir(spark: SparkSession, store: str | None, name: str, source: str)
     return f"{(store or warehouse_dir(spark)).rstrip('/')}/streams/{name}/{tag}"
 
 
-def read_raw_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_raw_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of a raw export, columns bound by position.
 
     The stored schema is taken from the files' footers once (no data is
     read), then imposed on the stream; new files must share it.
     """
     schema = spark.read.parquet(path).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(_source_glob(path))
-    )
-    return bind_columns(stream, table)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH)
+    return bind_columns(spark.readStream.schema(schema).option(*limit).parquet(_source_glob(path)), table)
+
+
+def _in_span(column: str, batch: DataFrame) -> Column:
+    """Whether ``column`` lies between its least and greatest value in ``batch``."""
+    return F.col(column).between(*map(F.lit, batch.agg(F.min(column), F.max(column)).first()))
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
@@ -80,7 +86,7 @@ def ingest_encounters(
     as_of=DEFAULT_AS_OF,
     store: str | None = None,
     once: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame | StreamingQuery:
     """Append newly exported visits to the cleaned visit table, once per ``encounter_id``.
 
@@ -121,97 +127,63 @@ def ingest_encounters(
     return close_visits(spark.read.parquet(target).drop(INGEST_MONTH), as_of)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    """Replace just the partitions of ``df`` below ``path`` (a replay rewrites the same ones)."""
-    (
-        df.sortWithinPartitions(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
 def monthly_visits(
     spark: SparkSession,
     source: str,
     store: str | None = None,
     once: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame | StreamingQuery:
     """Running visits, distinct patients and revenue per month and hospital.
 
     Returns the running-total table (the running query when ``once`` is
-    false).  Three tables below the job's folder
-    carry the state, each partitioned by month and batch:
-
-    * ``seen``: the (month, hospital, patient) keys, each stored by the
-      batch that first saw it.  A batch anti-joins its keys with the keys of
-      the same months from other batches, so distinct patients stay exact.
-    * ``increments``: per batch, one row per (month, hospital) with its
-      visits, revenue and newly seen patients.
-    * ``totals``: the running result, rebuilt for the touched months from
-      their increments, which are one row per hospital and batch.
-
-    A replayed batch overwrites its own partitions with the same rows, so
+    false).  Two tables below the job's folder carry the state, with a folder
+    for each batch:
+
+    * ``patients``: the batch's visits and revenue per (month, hospital,
+      patient), and whether no earlier batch had that patient there, so
+      distinct patients stay exact.
+    * ``totals``: the running result, which adds the batch to the totals of
+      the batch before.
+
+    A replayed batch overwrites its own folders with the same rows, so
     restarts neither lose nor double-count anything.
     """
     ensure_utc(spark)
-    base = _stream_dir(spark, store, "monthly_visits", source)
-    seen, increments, totals = f"{base}/seen", f"{base}/increments", f"{base}/totals"
+    base = _stream_dir(spark, store, "monthly_hospital_visits", source)
+    patients, totals = f"{base}/patients", f"{base}/totals"
     stream = read_raw_stream(spark, source, "encounters", files_per_batch)
+    place = ["month", "hospital_id"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        month = F.date_format(C.month_start("start_ts"), "yyyy-MM-dd")
-        per_patient = batch.groupBy(month.alias("month"), "hospital_id", "patient_id").agg(
-            F.count(F.lit(1)).alias("visits"), F.sum("total_fee").alias("revenue")
-        ).persist()
-        months = [r[0] for r in per_patient.select("month").distinct().collect()]
-        if not months:
-            per_patient.unpersist()
-            return
-        keys = per_patient.filter(F.col("patient_id").isNotNull()).select("month", "hospital_id", "patient_id")
-        if _has_table(spark, seen):
-            earlier = (
-                spark.read.parquet(seen)
-                .filter(F.col("month").cast("string").isin(months) & (F.col("batch_id") != batch_id))
-                .select(F.col("month").cast("string").alias("month"), "hospital_id", "patient_id")
-            )
-            keys = keys.join(earlier, ["month", "hospital_id", "patient_id"], "left_anti")
-        _overwrite_partitions(keys.withColumn("batch_id", F.lit(batch_id)), seen, "month", "batch_id")
-        new_patients = (
-            spark.read.parquet(seen)
-            .filter(F.col("month").cast("string").isin(months) & (F.col("batch_id") == batch_id))
-            .groupBy(F.col("month").cast("string").alias("month"), "hospital_id")
-            .agg(F.count(F.lit(1)).alias("new_patients"))
-        )
-        step = (
-            per_patient.groupBy("month", "hospital_id")
-            .agg(F.sum("visits").alias("visits"), F.sum("revenue").alias("revenue"))
-            .join(new_patients, ["month", "hospital_id"], "left")
-            .select("month", "hospital_id", "visits", "revenue",
-                    F.coalesce("new_patients", F.lit(0)).alias("new_patients"), F.lit(batch_id).alias("batch_id"))
+        batch = batch.withColumn("month", C.month_start("start_ts"))
+        seen = batch.groupBy(*place, "patient_id").agg(
+            F.count("*").alias("visits"), F.sum("total_fee").alias("revenue")
         )
-        _overwrite_partitions(step, increments, "month", "batch_id")
-        per_patient.unpersist()
-        touched = spark.read.parquet(increments).filter(F.col("month").cast("string").isin(months))
-        running = touched.groupBy(F.col("month").cast("string").alias("month"), "hospital_id").agg(
+        new = F.col("patient_id").isNotNull()
+        if batch_id:
+            earlier = spark.read.parquet(patients).where((F.col("batch_id") < batch_id) & F.col("new"))
+            earlier = earlier.where(_in_span("month", batch)).select(*place, "patient_id", F.lit(True).alias("known"))
+            seen = seen.join(earlier, [*place, "patient_id"], "left")
+            new &= F.col("known").isNull()
+        seen = seen.select(*place, "patient_id", "visits", "revenue", new.alias("new"))
+        seen.write.mode("overwrite").parquet(f"{patients}/batch_id={batch_id}")
+        added = spark.read.parquet(f"{patients}/batch_id={batch_id}")
+        added = added.select(*place, "visits", F.col("new").cast("long").alias("patients"), "revenue")
+        if batch_id:
+            added = added.unionByName(spark.read.parquet(f"{totals}/batch_id={batch_id - 1}"))
+        running = added.groupBy(*place).agg(
             F.sum("visits").alias("visits"),
-            F.sum("new_patients").alias("patients"),
+            F.sum("patients").alias("patients"),
             F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         )
-        _overwrite_partitions(running, totals, "month")
+        running.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if not once:
         return query
     query.awaitTermination()
-    out = spark.read.parquet(totals)
-    return out.select(
-        F.col("month").cast("date").alias("month"),
-        "hospital_id",
-        F.col("visits").cast("long"),
-        F.col("patients").cast("long"),
-        F.col("revenue").cast("decimal(28,2)"),
-    )
+    running = spark.read.parquet(totals)
+    last = running.agg(F.max("batch_id")).first()[0]
+    return running.where(F.col("batch_id") == last).drop("batch_id")

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from caregrid.plans import jobs
@@ -90,6 +91,24 @@ def test_stream_ingest_survives_restart_and_late_repeats(spark, scratch_dir):
     }
 
 
+def _files(folder: str) -> int:
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+
+
+@pytest.mark.parametrize("job", [S.monthly_visits])
+def test_streams_write_few_files_however_many_months(spark, scratch_dir, job):
+    base = _fresh(scratch_dir)
+    # Made-up visits in 60 months; the second file repeats them.
+    rows = [_visit(i, f"{2015 + i // 12}-{i % 12 + 1:02d}-05T10:00:00") for i in range(60)]
+    for part in range(2):
+        raw_frame(spark, "encounters", rows).coalesce(1).write.parquet(f"{base}/exports/part{part}")
+    found = job(spark, f"{base}/exports/*", store=f"{base}/store", files_per_batch=1)
+    assert found.count() == 60
+    assert _files(f"{base}/store") < 60
+    if job is S.monthly_visits:
+        assert {(r.visits, r.patients) for r in found.collect()} == {(2, 1)}
+
+
 def test_stream_jobs_match_batch_on_test_tables(spark, data_root, scratch_dir):
     raw_dir = os.path.join(data_root, "sf0.001")
     store = _fresh(scratch_dir)
