@@ -8,8 +8,8 @@ batch) changes nothing:
 
 * ``ingest_encounters`` appends cleaned visits, first removing any
   ``encounter_id`` already in the table.  A repeat of a visit is identical
-  to it, start month included, and the table is partitioned by start
-  month, so the check reads only the months present in the batch.
+  to it, start included, so the check reads only stored visits that start
+  in the time span of the batch.
 * ``monthly_visits`` keeps, per batch, one row for each (month, hospital,
   patient) and the running totals up to that batch, each in the batch's own
   folder (overwritten on replay).  Late rows count in their own month;
@@ -37,7 +37,6 @@ from caregrid.sources.store import is_missing
 
 #: Bytes of export files in a batch; a larger file makes a batch by itself.
 BATCH = 1 << 30
-INGEST_MONTH = "start_month"
 
 
 def _source_glob(path: str) -> str:
@@ -99,32 +98,23 @@ def ingest_encounters(
     use another date.
     """
     ensure_utc(spark)
-    base = _stream_dir(spark, store, "encounter_ingest", source)
+    base = _stream_dir(spark, store, "ingested_encounters", source)
     target = f"{base}/table"
     stream = read_raw_stream(spark, source, "encounters", files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = open_encounters(batch).withColumn(
-            INGEST_MONTH, F.date_format("start_ts", "yyyy-MM")
-        )
-        fresh = cleaned.dropDuplicates(["encounter_id"])
+        fresh = open_encounters(batch).dropDuplicates(["encounter_id"])
         if _has_table(spark, target):
-            months = [r[0] for r in fresh.select(INGEST_MONTH).distinct().collect()]
-            known = (
-                spark.read.parquet(target)
-                .filter(F.col(INGEST_MONTH).cast("string").isin(months))
-                .select("encounter_id", INGEST_MONTH)
-            )
-            fresh = fresh.join(known, ["encounter_id", INGEST_MONTH], "left_anti")
-        # Sorting by the partition column lets each task write one month's file at a time.
-        fresh.sortWithinPartitions(INGEST_MONTH).write.mode("append").partitionBy(INGEST_MONTH).parquet(target)
+            known = spark.read.parquet(target).where(_in_span("start_ts", batch)).select("encounter_id")
+            fresh = fresh.join(known, "encounter_id", "left_anti")
+        fresh.write.mode("append").parquet(target)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/checkpoint")
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if not once:
         return query
     query.awaitTermination()
-    return close_visits(spark.read.parquet(target).drop(INGEST_MONTH), as_of)
+    return close_visits(spark.read.parquet(target), as_of)
 
 
 def monthly_visits(

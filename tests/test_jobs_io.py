@@ -95,7 +95,7 @@ def _files(folder: str) -> int:
     return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
 
 
-@pytest.mark.parametrize("job", [S.monthly_visits])
+@pytest.mark.parametrize("job", [S.monthly_visits, S.ingest_encounters])
 def test_streams_write_few_files_however_many_months(spark, scratch_dir, job):
     base = _fresh(scratch_dir)
     # Made-up visits in 60 months; the second file repeats them.
