@@ -8,8 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.config import warehouse_dir
 from caregrid.functions import columns as C
 from caregrid.operators.sequences import HOUR, distinct_visits, returned_within
+from caregrid.sources.store import materialize
 
 DAY = 24 * HOUR
 #: Days before a visit's end in which the patient's visits are counted.
@@ -41,7 +43,8 @@ def readmission_risk(encounters: DataFrame, as_of=None, days: int = 30) -> DataF
     their returns were known by then.  Without both outcomes among those, every
     visit gets their share of returns.
     """
-    rows = visit_features(encounters, days)
+    # Kept as a table, because the model reads the features several times.
+    rows = materialize(visit_features(encounters, days), warehouse_dir(encounters.sparkSession), "visit_features")
     names = [*(f"last_{n}" for n in PAST), "all"]
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).drop(*names)
     until = C.as_of_midnight(as_of) - F.make_dt_interval(F.lit(days))

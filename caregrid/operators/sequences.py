@@ -1,8 +1,6 @@
 """Measures over the order of events in a patient's history.
 
-Each sorts a history once and adds up changes along it.  A history is cut into
-stretches of about a year that are summed apart, and the totals of earlier ones are
-added afterwards, so a very long history is spread over many tasks.
+Each sorts a history once and adds up changes along it.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ HOUR = 3600 * 1_000_000
 def running_totals(events: DataFrame, keys: list[str], order: list[str], value: str, total: str) -> DataFrame:
     """Adds ``total``: the sum of ``value`` over a key's events up to each one, equal ones included.
 
-    ``order`` begins with a time in microseconds.
+    ``order`` begins with a time in microseconds.  A history is cut into stretches of about
+    a year that are summed apart, and the totals of earlier ones are added afterwards.
     """
     rows = events.withColumn("_year", F.floor(F.col(order[0]) / (366 * 24 * HOUR)))
     inside = Window.partitionBy(*keys, "_year").orderBy(*order)
@@ -69,20 +68,27 @@ def starts_until(visits: DataFrame, marks: Mapping[str, tuple[Column, bool]], ca
     """``carried`` columns of each visit, and how many visits of its patient had started at each mark.
 
     A mark is a time in microseconds, and whether visits that start in that very moment count; the
-    visit itself counts like any other.  Visits must be distinct.  Starts and marks are sorted
-    together and counted in one pass, so a long history is never compared with itself.
+    visit itself counts like any other.  Visits must be distinct; those without a patient are left out.
+    Visits are dealt to tasks by patient before their starts and marks are laid out, so only the
+    visits themselves move.  Both are sorted together and counted in one pass, so a long history is
+    never compared with itself.
     """
 
-    def event(at: Column, turn: int, start: int, mark: str | None) -> Column:
-        values = {"at": at, "turn": F.lit(turn), "start": F.lit(start), "mark": F.lit(mark).cast("string")}
+    def event(at: Column, turn: int, start: int, mark: str | None, visit: Column) -> Column:
+        values = {"at": at, "turn": F.lit(turn), "start": F.lit(start), "mark": F.lit(mark).cast("string"), "visit": visit}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
-    events = [event(F.unix_micros("start_ts"), 1, 1, None)]
-    events += [event(at, 2 if included else 0, 0, name) for name, (at, included) in marks.items()]
-    rows = visits.select("patient_id", F.struct(*carried).alias("visit"), F.inline(F.array(*events))).where("at IS NOT NULL")
-    counted = running_totals(rows, ["patient_id"], ["at", "turn"], "start", "n").where("mark IS NOT NULL")
+    whole = F.struct(*carried)
+    absent = F.when(F.lit(False), whole)
+    events = [event(F.unix_micros("start_ts"), 1, 1, None, absent), event(F.lit(0).cast("long"), 0, 0, "", whole)]
+    events += [event(at, 2 if included else 0, 0, name, absent) for name, (at, included) in marks.items()]
+    rows = visits.where("patient_id IS NOT NULL").repartition("patient_id")
+    rows = rows.withColumn("_number", F.monotonically_increasing_id())
+    rows = rows.select(F.col("patient_id").alias("_patient"), "_number", F.inline(F.array(*events))).where("at IS NOT NULL")
+    counted = rows.withColumn("n", F.sum("start").over(Window.partitionBy("_patient").orderBy("at", "turn")))
     totals = [F.max(F.when(F.col("mark") == name, F.col("n"))).alias(name) for name in marks]
-    return counted.groupBy("visit").agg(*totals).select("visit.*", *marks)
+    found = counted.where("mark IS NOT NULL").groupBy("_patient", "_number").agg(F.max("visit").alias("visit"), *totals)
+    return found.select("visit.*", *marks)
 
 
 def distinct_visits(encounters: DataFrame, columns: list[str]) -> DataFrame:

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from caregrid.operators import conditions, extracts, sequences
 from caregrid.plans import jobs
 
 # Jobs whose purpose is to write, or that must act to finish (iteration, a looked-up default).
@@ -61,3 +66,15 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(start_ts), GreaterThanOrEqual(start_ts" in plan
     scan = jobs.top_causes(spark, raw_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<reason:string>" in scan
+
+
+def _moves_by_patient(df) -> int:
+    """How many shuffles deal rows out by patient, alone or with other keys."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Exchange hashpartitioning\([^)]*patient", plan))
+
+
+def test_visits_move_once_to_be_compared_with_later_ones(spark, data_root):
+    visits = jobs.raw(spark, os.path.join(data_root, "sf0.001"), "encounters")
+    found = sequences.returned_within(visits, 720, ["encounter_id"], earlier=(F.unix_micros("end_ts"), True))
+    assert _moves_by_patient(found) == 1
