@@ -28,7 +28,7 @@ def patient_histories(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     ``person`` holds their patient rows, ``visits`` their visits, each with what was recorded at it,
     and ``other`` the records that belong to none of their own visits.  Equal rows appear once.
-    The tables are stacked and grouped twice, by visit and by person, instead of being joined.
+    The tables are stacked and dealt to tasks by person once, then grouped there by visit and by person.
     """
 
     def stacked(name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def patient_histories(tables: Mapping[str, DataFrame]) -> DataFrame:
         return F.flatten(F.collect_list(name))
 
     names = ("patients", "encounters", *RECORDED)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(stacked, names))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(stacked, names)).repartition("patient_id")
     visits = rows.groupBy("patient_id", "encounter_id").agg(*(F.collect_set(name).alias(name) for name in names))
     columns = tables["encounters"].columns
     whole = F.transform("encounters", lambda v: F.struct(*(v[c].alias(c) for c in columns), *RECORDED))

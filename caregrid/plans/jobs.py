@@ -574,11 +574,13 @@ def overdue_follow_ups(spark: SparkSession, raw_dir: str, as_of=AS_OF) -> DataFr
 def patient_histories(spark: SparkSession, raw_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write every person's history as one JSON line; return (patient_id, history).
 
-    The executors write to ``out_dir`` (default: a new folder below the store).
+    The executors write gzip files to ``out_dir`` (default: a new folder below the store).
     """
     out_dir = out_dir or f"{warehouse_dir(spark)}/exports/histories/v={new_version()}"
     tables = {t: RULES[t](raw(spark, raw_dir, t), as_of) for t in TABLES}
-    D.patient_histories(tables).select(F.col("history").alias("value")).write.mode("errorifexists").text(out_dir)
+    D.patient_histories(tables).select(F.col("history").alias("value")).write.mode("errorifexists").text(
+        out_dir, compression="gzip"
+    )
     lines = spark.read.text(out_dir)
     return lines.select(
         F.get_json_object("value", "$.person[0].patient_id").alias("patient_id"), F.col("value").alias("history")

@@ -78,3 +78,9 @@ def test_visits_move_once_to_be_compared_with_later_ones(spark, data_root):
     visits = jobs.raw(spark, os.path.join(data_root, "sf0.001"), "encounters")
     found = sequences.returned_within(visits, 720, ["encounter_id"], earlier=(F.unix_micros("end_ts"), True))
     assert _moves_by_patient(found) == 1
+
+
+def test_histories_move_each_record_once(spark, data_root):
+    raw_dir = os.path.join(data_root, "sf0.001")
+    tables = {t: jobs.RULES[t](jobs.raw(spark, raw_dir, t), jobs.AS_OF) for t in jobs.TABLES}
+    assert _moves_by_patient(extracts.patient_histories(tables)) == 1
