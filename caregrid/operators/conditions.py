@@ -301,34 +301,31 @@ def disease_transitions(c: DataFrame, max_days: int = 365, slices: int = 4) -> D
 
     Over distinct (patient, concept, onset), counts every pair of different
     concepts whose second onset is 1 to ``max_days`` days after the first.
-    This is a range join: each entry is keyed by (patient, bucket of
-    ``ceil(max_days / slices)`` days) and matched only against the buckets
-    that can hold onsets up to ``max_days`` later, so a long history never
-    pairs every episode with every other, and few of the candidate pairs
-    fall outside the range (about one in ``slices + 1``).
-    The qualifying pairs exist only inside the join's tasks: they are
-    counted per (src, dst) map-side before any shuffle, so the network
-    carries at most one partial count per concept pair and task.
+    Rows are dealt to tasks by patient once.  There each patient's entries are
+    gathered in buckets of ``ceil(max_days / slices)`` days, and a bucket is
+    paired only with those that can hold onsets up to ``max_days`` later, so a
+    long history never pairs every episode with every other, and few of the
+    candidate pairs fall outside the range (about one in ``slices + 1``).
+    The pairs are counted per (src, dst) map-side before any shuffle, so the
+    network carries at most one partial count per concept pair and task.
     """
     width = -(-max_days // slices)
     reach = -(-max_days // width)
-    e = (
+    day = F.datediff("onset_date", F.lit("1970-01-01").cast("date"))
+    buckets = (
         c.filter(F.col("patient_id").isNotNull() & F.col("onset_date").isNotNull())
         .select("patient_id", "concept", "onset_date")
-        .distinct()
-        .withColumn("day", F.datediff("onset_date", F.lit("1970-01-01").cast("date")))
-        .withColumn("win", F.floor(F.col("day") / width).cast("long"))
+        .repartition("patient_id")
+        .select("patient_id", F.floor(day / width).cast("long").alias("win"), F.struct("concept", day.alias("day")).alias("entry"))
+        .groupBy("patient_id", "win")
+        .agg(F.collect_set("entry").alias("entries"))
     )
-    first = e.select("patient_id", "win", F.col("concept").alias("src"), F.col("day").alias("d1"))
-    second = e.select(
-        "patient_id",
-        F.explode(F.array(*[F.col("win") - j for j in range(reach + 1)])).alias("win"),
-        F.col("concept").alias("dst"),
-        F.col("day").alias("d2"),
-    )
-    gap = F.col("d2") - F.col("d1")
-    pairs = first.join(second, ["patient_id", "win"]).filter(
-        (gap >= 1) & (gap <= max_days) & ~F.col("src").eqNullSafe(F.col("dst"))
+    ahead = Window.partitionBy("patient_id").orderBy("win").rangeBetween(0, reach)
+    near = buckets.select("entries", F.flatten(F.collect_list("entries").over(ahead)).alias("near"))
+    pairs = near.select(F.explode("entries").alias("a"), "near").select("a", F.explode("near").alias("b"))
+    gap = F.col("b.day") - F.col("a.day")
+    pairs = pairs.select(F.col("a.concept").alias("src"), F.col("b.concept").alias("dst"), gap.alias("gap")).filter(
+        F.col("gap").between(1, max_days) & ~F.col("src").eqNullSafe(F.col("dst"))
     )
     edges = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     out_total = F.sum("n").over(Window.partitionBy("src"))
@@ -455,7 +452,8 @@ def transition_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    e = edges.select("src", "dst", F.col("n").cast("double").alias("n"))
+    # Kept once: the steps below read the transitions several times.
+    e = edges.select("src", "dst", F.col("n").cast("double").alias("n")).checkpoint()
     names = e.select(F.col("src").alias("concept")).union(e.select(F.col("dst").alias("concept"))).distinct()
     names = names.withColumn("node", F.row_number().over(Window.orderBy("concept"))).checkpoint()
     count = names.count()

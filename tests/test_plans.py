@@ -84,3 +84,22 @@ def test_histories_move_each_record_once(spark, data_root):
     raw_dir = os.path.join(data_root, "sf0.001")
     tables = {t: jobs.RULES[t](jobs.raw(spark, raw_dir, t), jobs.AS_OF) for t in jobs.TABLES}
     assert _moves_by_patient(extracts.patient_histories(tables)) == 1
+
+
+@pytest.mark.parametrize("measure", ["disease_transitions"])
+def test_conditions_move_once_by_patient(spark, data_root, measure):
+    rows = jobs.conditions(spark, os.path.join(data_root, "sf0.001"))
+    assert _moves_by_patient(getattr(conditions, measure)(rows)) == 1
+
+
+def test_transition_rank_reads_the_transitions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 3)], "src string, dst string, n long")
+    assert conditions.transition_rank(edges.mapInPandas(counted, edges.schema)).count() == 3
+    assert read.value == 3
