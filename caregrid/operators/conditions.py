@@ -254,16 +254,16 @@ def disorder_profile(c: DataFrame) -> DataFrame:
 def comorbidity_pairs(c: DataFrame) -> DataFrame:
     """For each concept pair a < b, the number of patients who had both.
 
-    Rows are first reduced to distinct (patient, concept); a patient then
-    contributes at most one pair per two concepts of its own, so the work
-    per patient is bounded by the concept vocabulary, not by how many
-    episodes it has.  The pair counts are combined map-side before the
-    shuffle, which also absorbs very common concepts.
+    Each patient's distinct concepts are gathered once and paired in place, so
+    the work per patient is bounded by the concept vocabulary, not by how many
+    episodes it has.  The pairs are counted map-side before the shuffle, which
+    also absorbs very common concepts.
     """
-    pc = c.filter(F.col("patient_id").isNotNull()).select("patient_id", "concept").distinct()
-    a = pc.select("patient_id", F.col("concept").alias("concept_a"))
-    b = pc.select("patient_id", F.col("concept").alias("concept_b"))
-    pairs = a.join(b, "patient_id").filter(F.col("concept_a") < F.col("concept_b"))
+    per_patient = c.filter(F.col("patient_id").isNotNull()).groupBy("patient_id")
+    per_patient = per_patient.agg(F.collect_set("concept").alias("concepts"))
+    first = per_patient.select(F.explode("concepts").alias("concept_a"), "concepts")
+    pairs = first.select("concept_a", F.explode("concepts").alias("concept_b"))
+    pairs = pairs.filter(F.col("concept_a") < F.col("concept_b"))
     return pairs.groupBy("concept_a", "concept_b").agg(F.count(F.lit(1)).alias("patients"))
 
 
