@@ -373,49 +373,18 @@ def recurrence_gap(c: DataFrame) -> DataFrame:
     with NULLs last; a gap after an unresolved episode is undefined.  Only
     positive gaps count; the mean is truncated toward zero.
 
-    The ordering is a segmented scan, so no task holds a whole history:
-
-    * identical episodes are collapsed with their multiplicity ``k``; they
-      are adjacent in the order, so each of the other ``k - 1`` copies has
-      the gap ``onset - resolved`` of its twin;
-    * each history is split by onset year and the previous episode is
-      found inside the year, in parallel;
-    * the first episode of a year takes the last resolution of the
-      previous non-empty year, from a table of one row per year.
+    Rows are dealt to tasks by patient once, and identical episodes are
+    collapsed with their multiplicity ``k``; they are adjacent in the order, so
+    each of the other ``k - 1`` copies has the gap ``onset - resolved`` of its twin.
     """
-    far = F.lit("9999-12-31").cast("date")
-    episodes = (
-        c.groupBy("patient_id", "concept", "onset_date", "resolved_date")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .withColumn("seg", F.year("onset_date"))
-    )
+    rows = c.select("patient_id", "concept", "onset_date", "resolved_date").repartition("patient_id")
+    episodes = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("k"))
     order = [F.col("onset_date").asc_nulls_last(), F.col("resolved_date").asc_nulls_last()]
-    in_seg = Window.partitionBy("patient_id", "concept", "seg").orderBy(*order)
-    episodes = episodes.withColumns(
-        {"prev_in": F.lag("resolved_date").over(in_seg), "pos": F.row_number().over(in_seg)}
-    )
-    position = F.struct(F.coalesce("onset_date", far), F.coalesce("resolved_date", far))
-    tails = episodes.groupBy("patient_id", "concept", "seg").agg(
-        F.max_by("resolved_date", position).alias("tail")
-    )
-    earlier = Window.partitionBy("patient_id", "concept").orderBy(F.col("seg").asc_nulls_last())
-    tails = tails.select(
-        F.col("patient_id").alias("t_patient"),
-        F.col("concept").alias("t_concept"),
-        F.col("seg").alias("t_seg"),
-        F.lag("tail").over(earlier).alias("prev_tail"),
-    )
-    keys = (
-        F.col("patient_id").eqNullSafe(F.col("t_patient"))
-        & F.col("concept").eqNullSafe(F.col("t_concept"))
-        & F.col("seg").eqNullSafe(F.col("t_seg"))
-    )
-    linked = episodes.join(tails, keys, "left")
-    prev = F.when(F.col("pos") == 1, F.col("prev_tail")).otherwise(F.col("prev_in"))
-    gaps = linked.select(
+    prev = F.lag("resolved_date").over(Window.partitionBy("patient_id", "concept").orderBy(*order))
+    gaps = episodes.withColumn("prev", prev).select(
         "concept",
         "k",
-        F.datediff(F.col("onset_date"), prev).alias("g1"),
+        F.datediff(F.col("onset_date"), F.col("prev")).alias("g1"),
         F.datediff(F.col("onset_date"), F.col("resolved_date")).alias("g2"),
     )
     kept_first = F.col("g1") > 0

@@ -86,7 +86,7 @@ def test_histories_move_each_record_once(spark, data_root):
     assert _moves_by_patient(extracts.patient_histories(tables)) == 1
 
 
-@pytest.mark.parametrize("measure", ["disease_transitions", "comorbidity_pairs"])
+@pytest.mark.parametrize("measure", ["disease_transitions", "comorbidity_pairs", "recurrence_gap"])
 def test_conditions_move_once_by_patient(spark, data_root, measure):
     rows = jobs.conditions(spark, os.path.join(data_root, "sf0.001"))
     assert _moves_by_patient(getattr(conditions, measure)(rows)) == 1
