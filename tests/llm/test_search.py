@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from caregrid.llm import nearest as nearest_vectors
@@ -98,3 +100,43 @@ def test_queries_reach_a_shard_in_batches(spark, monkeypatch):
     assert "MapInPandas" in plan and "CoGroup" not in plan
     assert [(r.query_id, r.doc_id) for r in parts] == [(r.query_id, r.doc_id) for r in whole]
     assert np.allclose([r.score for r in parts], [r.score for r in whole])
+
+
+def test_larger_corpora_dont_send_queries_to_more_shards(spark):
+    def copies(documents: int) -> str:
+        docs = spark.range(documents).selectExpr("id AS doc_id", "concat('word ', id % 50) AS text")
+        plan = text_search.search(docs, F.col("doc_id") % 20 == 0)._jdf.queryExecution().optimizedPlan().toString()
+        return re.search(r"explode\((.*?)\)", plan)[1]
+
+    assert copies(100) == copies(40_000)
+
+
+def test_parts_of_a_shard_answer_like_one():
+    # Copies tie, and long runs of them fill whole blocks.
+    texts = [prose(i % 40 if i < 600 else i, 5 + i % 40) for i in range(900)] + [prose(3, 30)] * 300
+    row, term, count, lengths = text_search.terms_of(texts)
+    n = dict(zip(*np.unique(term, return_counts=True)))
+    own = [row == i for i in range(len(texts))]
+    docs = pd.DataFrame({"doc_id": range(len(texts)), "length": lengths})
+    docs["terms"] = [term[o].tobytes() for o in own]
+    docs["counts"] = [count[o].astype(np.int32).tobytes() for o in own]
+    queries = docs.loc[::10, ["doc_id"]].assign(asked_terms=[term[o] for o in own[::10]])
+    queries["n"] = [np.array([n[t] for t in terms]) for terms in queries["asked_terms"]]
+    mean = lengths.mean()
+    found = []
+    for size in (len(texts), 130, 7):
+        parts = [text_search.Postings(docs[i : i + size], mean) for i in range(0, len(texts), size)]
+        found.append(text_search.best_matches(parts, queries, len(texts), 10))
+    terms_by_query = dict(zip(queries["doc_id"], queries["asked_terms"]))
+    weight = count * 2.2 / (count + 1.2 * (0.25 + 0.75 * lengths[row] / mean))
+    for query, group in found[0].groupby("query_id"):
+        asked = np.isin(term, terms_by_query[query])
+        idf = np.array([math.log(1 + (len(texts) - n[t] + 0.5) / (n[t] + 0.5)) for t in term[asked]])
+        score = np.bincount(row[asked], idf * weight[asked], len(texts))
+        score[query] = 0
+        best = np.lexsort((np.arange(len(texts)), -np.round(score, 9)))[:10]
+        assert group["doc_id"].tolist() == best.tolist()
+        assert np.allclose(group["score"], score[best])
+    for other in found[1:]:
+        assert other[["query_id", "doc_id"]].equals(found[0][["query_id", "doc_id"]])
+        assert np.allclose(other["score"], found[0]["score"])
